@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from carelake.schemas import MONEY_TOTAL
 
-ZERO_TOTAL = F.lit(0).cast(MONEY_TOTAL)
+def zero_total() -> Column:
+    return F.lit(0).cast(MONEY_TOTAL)
 
 
 def money_sum(c: str | Column) -> Column:
     """Sum of decimal(18,2) amounts as decimal(28,2); 0.00 when every value is NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(col), ZERO_TOTAL).cast(MONEY_TOTAL)
+    return F.coalesce(F.sum(col), zero_total()).cast(MONEY_TOTAL)
 
 
 def medical_claims_summary(bronze_medical: DataFrame) -> DataFrame:

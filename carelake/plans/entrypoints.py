@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.operators import clinical as _clinical
+from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, quality, sketches, trends
 from carelake.operators.claims import medical_claims_summary as _medical_claims_summary
 from carelake.operators.claims import rx_claims_summary as _rx_claims_summary
-from carelake.operators.clinical import MEDICATIONS
 from carelake.operators.profile import PROFILE_COLUMNS
 from carelake.operators.profile import patient_profile as _patient_profile
+from carelake.operators.profile import patient_profile_from_summaries
 from carelake.plans import inputs, jobs
 from carelake.schemas import MEDICATION_COLUMNS
 from carelake.sources.claims import MEDICAL, RX, bronze_columns
-from carelake.sources.documents import parse_documents
 
 NAMES = jobs.TableNames()
 
@@ -101,10 +102,11 @@ def rx_claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold profile computed straight from the raw inputs (no tables written)."""
     docs = inputs.bronze_documents(spark, data_dir)
-    from carelake.operators.clinical import extract_medications as meds, extract_problems as probs
-
     return _patient_profile(
-        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), probs(docs), meds(docs)
+        inputs.bronze_medical(spark, data_dir),
+        inputs.bronze_rx(spark, data_dir),
+        _clinical.extract_problems(docs),
+        _clinical.extract_medications(docs),
     ).select(*PROFILE_COLUMNS)
 
 
@@ -143,3 +145,230 @@ def save_table_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.save_result(rows, table, "overwrite")
     jobs.save_result(rows, table, "append")
     return spark.table(table)
+
+
+# ---- quality and audit reports -----------------------------------------------------------------
+
+
+
+def claims_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.claims_validation_report(inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir))
+
+
+def document_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.document_patient_keys(inputs.document_files(spark, data_dir))
+
+
+def section_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clinical.section_inventory(inputs.bronze_documents(spark, data_dir))
+
+
+def collapsed_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clinical.collapsed_sections(inputs.bronze_documents(spark, data_dir))
+
+
+def entry_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clinical.entry_shape_report(inputs.bronze_documents(spark, data_dir))
+
+
+def member_id_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.member_id_near_matches(
+        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+    )
+
+
+def duplicate_document_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_document_files(inputs.document_files(spark, data_dir))
+
+
+def duplicate_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_claim_rows(inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir))
+
+
+def claim_id_reuse_across_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.claim_id_reuse_across_members(inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir))
+
+
+# ---- coverage ----------------------------------------------------------------------------------
+
+
+def _clinical_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    docs = inputs.bronze_documents(spark, data_dir)
+    return docs, _clinical.extract_problems(docs), _clinical.extract_medications(docs)
+
+
+def source_coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, probs, meds = _clinical_rows(spark, data_dir)
+    return coverage.source_coverage_matrix(
+        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), probs, meds
+    )
+
+
+def reconcile_profile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, probs, meds = _clinical_rows(spark, data_dir)
+    medical, rx = inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir)
+    profile = _patient_profile(medical, rx, probs, meds)
+    return coverage.reconcile_profile_totals(medical, rx, probs, meds, profile)
+
+
+def claims_without_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.claims_without_documents(
+        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+    )
+
+
+def documents_without_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.documents_without_claims(
+        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+    )
+
+
+def documented_vs_dispensed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.documented_vs_dispensed(inputs.medications(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def patient_document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs, probs, meds = _clinical_rows(spark, data_dir)
+    return coverage.patient_document_stats(docs, meds, probs)
+
+
+def top_paid_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.top_paid_patients(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def medication_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.medication_prevalence(inputs.medications(spark, data_dir))
+
+
+def problem_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.problem_prevalence(inputs.problems(spark, data_dir))
+
+
+def problem_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return itemsets.problem_cooccurrence(inputs.problems(spark, data_dir))
+
+
+def frequent_medication_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return itemsets.frequent_medication_sets(inputs.medications(spark, data_dir))
+
+
+# ---- pharmacy ----------------------------------------------------------------------------------
+
+
+def normalize_ndc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.normalized_ndc(inputs.raw_rx(spark, data_dir))
+
+
+def ndc_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.ndc_spend_summary(inputs.bronze_rx(spark, data_dir))
+
+
+def rx_first_last_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.rx_first_last_fill(inputs.bronze_rx(spark, data_dir))
+
+
+def latest_rx_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.latest_rx_per_patient(inputs.bronze_rx(spark, data_dir))
+
+
+def rx_fill_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.rx_fill_episodes(inputs.bronze_rx(spark, data_dir))
+
+
+def polypharmacy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.polypharmacy_patients(inputs.bronze_rx(spark, data_dir))
+
+
+def drug_name_per_ndc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.drug_name_per_ndc(inputs.raw_rx(spark, data_dir))
+
+
+def pharmacy_paid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.pharmacy_paid_summary(inputs.bronze_rx(spark, data_dir))
+
+
+def unusual_paid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pharmacy.unusual_paid_amounts(inputs.bronze_rx(spark, data_dir))
+
+
+# ---- claims over time, providers, codes ------------------------------------------------------
+
+
+def monthly_paid_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_paid_trend(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def claim_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.claim_lag_distribution(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def patient_service_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.patient_service_span(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def provider_paid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.provider_paid_summary(inputs.bronze_medical(spark, data_dir))
+
+
+def diagnosis_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.diagnosis_code_frequency(inputs.bronze_medical(spark, data_dir))
+
+
+def merge_medical_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.merge_medical_lines(None, inputs.bronze_medical(spark, data_dir))
+
+
+def merge_rx_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.merge_rx_claims(None, inputs.bronze_rx(spark, data_dir))
+
+
+def net_claim_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.net_claim_amounts(merge.merge_medical_lines(None, inputs.bronze_medical(spark, data_dir)))
+
+
+# ---- estimates, samples, identity, models ----------------------------------------------------
+
+
+def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_patients(
+        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+    )
+
+
+def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    medical, rx = inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir)
+    empty = spark.createDataFrame([], "patient_id string, problem_name string, medication_name string")
+    claims_only = patient_profile_from_summaries(
+        _medical_claims_summary(medical), _rx_claims_summary(rx), empty.select("patient_id", "problem_name"),
+        empty.select("patient_id", "medication_name"),
+    )
+    return sketches.approx_paid_quantiles(claims_only)
+
+
+def approx_top_ndc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_ndc(inputs.raw_rx(spark, data_dir))
+
+
+def sample_claims_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sample_claims_audit(inputs.raw_medical(spark, data_dir))
+
+
+def approx_claims_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_claims_per_member(inputs.raw_medical(spark, data_dir))
+
+
+def patient_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.patient_identity_components(
+        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+    )
+
+
+def patient_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.patient_cost_segments(patient_profile(spark, data_dir))
+
+
+def high_cost_patient_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, probs, meds = _clinical_rows(spark, data_dir)
+    return models.high_cost_patient_classifier(
+        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), probs, meds
+    )
