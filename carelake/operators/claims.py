@@ -69,3 +69,18 @@ def rx_claims_summary(bronze_rx: DataFrame) -> DataFrame:
             "rx_claims_history",
         )
     )
+
+
+# Reference SQL (DuckDB) for the per-patient claim summaries.
+def _bronze_ctes() -> str:
+    from carelake.sources.claims import BRONZE_MEDICAL_CLAIMS_SQL, BRONZE_RX_CLAIMS_SQL
+
+    return f"WITH bm AS ({BRONZE_MEDICAL_CLAIMS_SQL}), br AS ({BRONZE_RX_CLAIMS_SQL})"
+
+
+MEDICAL_CLAIMS_SUMMARY_SQL = f"""{_bronze_ctes()}
+SELECT MemberID AS patient_id, COUNT(DISTINCT ClaimID) AS claims_count,
+       CAST(COALESCE(SUM(Allowed), 0) AS DECIMAL(28,2)) AS allowed,
+       CAST(COALESCE(SUM(Paid), 0) AS DECIMAL(28,2)) AS paid
+FROM bm GROUP BY MemberID
+"""

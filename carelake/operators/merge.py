@@ -46,3 +46,27 @@ def merge_rx_claims(current: DataFrame | None, arriving: DataFrame) -> DataFrame
         rows = current.select(*RX_CURRENT_COLUMNS).unionByName(rows)
     merged = latest_versions(rows, RX_CLAIM_KEY, ["received_at", "source_file", "Paid"])
     return merged.select(*RX_CURRENT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the current-state tables, over the raw tables.
+def _current_sql(kind: str) -> str:
+    from carelake.sources.claims import BRONZE_MEDICAL_CLAIMS_SQL, BRONZE_RX_CLAIMS_SQL
+
+    if kind == "medical":
+        return f"""WITH bm AS ({BRONZE_MEDICAL_CLAIMS_SQL})
+SELECT ClaimID, ClaimLine, MemberID, FromDate, ProviderID, Allowed, Paid, source_file, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ClaimID, ClaimLine ORDER BY received_at DESC, source_file DESC,
+    MemberID DESC NULLS LAST, FromDate DESC NULLS LAST, ProviderID DESC NULLS LAST, Allowed DESC NULLS LAST,
+    Paid DESC NULLS LAST) AS rn
+  FROM bm WHERE ClaimID IS NOT NULL AND ClaimLine IS NOT NULL) WHERE rn = 1
+"""
+    return f"""WITH br AS ({BRONZE_RX_CLAIMS_SQL})
+SELECT ClaimID, MemberID, FromDate, NDC, Allowed, Paid, source_file, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ClaimID ORDER BY received_at DESC, source_file DESC, Paid DESC NULLS LAST,
+    MemberID DESC NULLS LAST, FromDate DESC NULLS LAST, NDC DESC NULLS LAST, Allowed DESC NULLS LAST) AS rn
+  FROM br WHERE ClaimID IS NOT NULL) WHERE rn = 1
+"""
+
+
+MERGE_MEDICAL_CLAIMS_SQL = _current_sql("medical")
+MERGE_RX_CLAIMS_SQL = _current_sql("rx")

@@ -230,3 +230,67 @@ def unusual_paid_amounts(bronze_rx: DataFrame, min_rows: int = 20, threshold: fl
         F.col("m").cast(MONEY).alias("median_paid"),
         F.col("d").cast(MONEY).alias("mad"),
     )
+
+
+# Reference SQL (DuckDB) for the pharmacy reports, over the raw tables.
+def _rx_sql() -> str:
+    from carelake.functions.ndc import ndc11_sql
+    from carelake.sources.claims import BRONZE_RX_CLAIMS_SQL
+
+    return f"WITH br0 AS ({BRONZE_RX_CLAIMS_SQL}), br AS (SELECT *, {ndc11_sql('NDC')} AS ndc11 FROM br0)"
+
+
+def _normalize_sql() -> str:
+    from carelake.functions.ndc import ndc11_sql
+
+    return f"SELECT ClaimID, NDC, {ndc11_sql('NDC')} AS ndc11, ({ndc11_sql('NDC')}) IS NOT NULL AS valid FROM rx_claims"
+
+
+NORMALIZE_NDC_SQL = _normalize_sql()
+
+NDC_SPEND_SUMMARY_SQL = f"""{_rx_sql()}
+SELECT ndc11, COUNT(*) AS fills, COUNT(DISTINCT MemberID) AS patients,
+       CAST(COALESCE(SUM(Allowed), 0) AS DECIMAL(28,2)) AS allowed, CAST(COALESCE(SUM(Paid), 0) AS DECIMAL(28,2)) AS paid
+FROM br GROUP BY ndc11
+"""
+
+RX_FIRST_LAST_FILL_SQL = f"""{_rx_sql()}
+SELECT MemberID AS patient_id, ndc11, MIN(FromDate) AS first_fill, MAX(FromDate) AS last_fill,
+       COUNT(DISTINCT ClaimID) AS fills, CAST(COALESCE(SUM(Paid), 0) AS DECIMAL(28,2)) AS paid
+FROM br WHERE MemberID IS NOT NULL AND FromDate IS NOT NULL AND ndc11 IS NOT NULL
+GROUP BY MemberID, ndc11
+"""
+
+LATEST_RX_PER_PATIENT_SQL = f"""{_rx_sql()}
+SELECT patient_id, ClaimID, FromDate, NDC, Paid, received_at FROM (
+  SELECT MemberID AS patient_id, ClaimID, FromDate, NDC, Paid, received_at,
+         row_number() OVER (PARTITION BY MemberID ORDER BY FromDate DESC, received_at DESC,
+                            ClaimID DESC NULLS LAST, Paid DESC NULLS LAST, NDC DESC NULLS LAST) AS rn
+  FROM br WHERE MemberID IS NOT NULL AND FromDate IS NOT NULL) WHERE rn = 1
+"""
+
+PHARMACY_PAID_SUMMARY_SQL = f"""{_rx_sql()}
+SELECT PharmacyID, COUNT(*) AS fills, COUNT(DISTINCT MemberID) AS members, COUNT(DISTINCT ndc11) AS drugs,
+       CAST(COALESCE(SUM(Paid), 0) AS DECIMAL(28,2)) AS paid
+FROM br GROUP BY PharmacyID
+"""
+
+RX_FILL_EPISODES_SQL = f"""{_rx_sql()},
+days AS (SELECT DISTINCT MemberID AS patient_id, ndc11, FromDate AS d FROM br
+         WHERE MemberID IS NOT NULL AND FromDate IS NOT NULL AND ndc11 IS NOT NULL AND (Paid IS NULL OR Paid >= 0)),
+marked AS (SELECT *, CASE WHEN d - lag(d) OVER (PARTITION BY patient_id, ndc11 ORDER BY d) <= 30 THEN 0 ELSE 1 END AS s FROM days),
+numbered AS (SELECT *, SUM(s) OVER (PARTITION BY patient_id, ndc11 ORDER BY d ROWS UNBOUNDED PRECEDING) AS episode_no FROM marked)
+SELECT patient_id, ndc11, CAST(episode_no AS INTEGER) AS episode_no, MIN(d) AS start_date, MAX(d) AS end_date, COUNT(*) AS fill_days
+FROM numbered GROUP BY patient_id, ndc11, episode_no
+"""
+
+POLYPHARMACY_PATIENTS_SQL = f"""{_rx_sql()},
+fills AS (SELECT DISTINCT MemberID AS patient_id, ndc11, FromDate AS d FROM br
+          WHERE MemberID IS NOT NULL AND FromDate IS NOT NULL AND ndc11 IS NOT NULL AND (Paid IS NULL OR Paid >= 0)),
+ends AS (SELECT DISTINCT patient_id, d AS window_end FROM fills),
+counts AS (SELECT e.patient_id, e.window_end, COUNT(DISTINCT f.ndc11) AS drugs
+           FROM ends e JOIN fills f ON f.patient_id = e.patient_id AND f.d BETWEEN e.window_end - 89 AND e.window_end
+           GROUP BY e.patient_id, e.window_end)
+SELECT patient_id, MAX(drugs) AS max_drugs, MIN(window_end) FILTER (WHERE drugs = mx) AS window_end FROM (
+  SELECT *, MAX(drugs) OVER (PARTITION BY patient_id) AS mx FROM counts) GROUP BY patient_id HAVING MAX(drugs) >= 5
+"""

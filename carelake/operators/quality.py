@@ -173,3 +173,74 @@ def document_patient_keys(files: DataFrame) -> DataFrame:
         patient_id_from_path("path").alias("patient_id"),
         stem_has_underscore("path").alias("has_underscore"),
     )
+
+
+# Reference SQL (DuckDB) for the quality reports, over the raw tables.
+CLAIM_ID_REUSE_ACROSS_MEMBERS_SQL = """
+SELECT source, ClaimID, members, row_count FROM (
+  SELECT 'medical' AS source, ClaimID, COUNT(DISTINCT MemberID) AS members, COUNT(*) AS row_count
+  FROM medical_claims WHERE ClaimID IS NOT NULL GROUP BY ClaimID
+  UNION ALL
+  SELECT 'rx', ClaimID, COUNT(DISTINCT MemberID), COUNT(*) FROM rx_claims WHERE ClaimID IS NOT NULL GROUP BY ClaimID
+) WHERE members >= 2
+"""
+
+DUPLICATE_CLAIM_ROWS_SQL = """
+WITH m AS (SELECT ClaimID, ClaimLine, COUNT(DISTINCT source_file) AS files,
+                  COUNT(DISTINCT COALESCE(Paid, chr(0))) AS paid_values
+           FROM medical_claims WHERE ClaimID IS NOT NULL AND ClaimLine IS NOT NULL GROUP BY ClaimID, ClaimLine),
+     r AS (SELECT ClaimID, COUNT(DISTINCT source_file) AS files, COUNT(DISTINCT COALESCE(Paid, chr(0))) AS paid_values
+           FROM rx_claims WHERE ClaimID IS NOT NULL GROUP BY ClaimID)
+SELECT 'medical' AS source,
+       (SELECT COUNT(*) FROM medical_claims) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM medical_claims)) AS exact_repeats,
+       (SELECT COUNT(*) FROM m WHERE files > 1) AS resent_keys,
+       (SELECT COUNT(*) FROM m WHERE files > 1 AND paid_values > 1) AS changed_paid_keys
+UNION ALL
+SELECT 'rx',
+       (SELECT COUNT(*) FROM rx_claims) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM rx_claims)),
+       (SELECT COUNT(*) FROM r WHERE files > 1),
+       (SELECT COUNT(*) FROM r WHERE files > 1 AND paid_values > 1)
+"""
+
+DOCUMENT_PATIENT_KEYS_SQL = r"""
+WITH f AS (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM ccd_files),
+     s AS (SELECT path, file_name, regexp_replace(file_name, '\.[^.]*$', '') AS stem FROM f)
+SELECT path, file_name, stem, split_part(stem, '_', 1) AS patient_id, contains(stem, '_') AS has_underscore FROM s
+"""
+
+DUPLICATE_DOCUMENT_FILES_SQL = r"""
+WITH k AS (SELECT path, content, split_part(regexp_replace(regexp_extract(path, '[^/]*$'), '\.[^.]*$', ''), '_', 1) AS pid
+           FROM ccd_files WHERE length(content) > 0)
+SELECT MIN(path) AS first_path, COUNT(*) AS files, COUNT(DISTINCT pid) AS patient_ids, length(content) AS content_chars
+FROM k GROUP BY content HAVING COUNT(*) >= 2
+"""
+
+
+def _validation_sql() -> str:
+    from carelake.sources.claims import AMOUNT_OK_SQL, DATE_OK_SQL
+
+    def block(source: str, table: str, date_rule: bool) -> str:
+        rules = [
+            ("null_member", "MemberID IS NULL"),
+            ("member_not_clean", r"(regexp_matches(MemberID, '^\s|\s$') OR MemberID <> lower(MemberID))"),
+            ("null_claim", "ClaimID IS NULL"),
+            ("bad_allowed", f"(Allowed IS NOT NULL AND NOT {AMOUNT_OK_SQL.format(c='Allowed')})"),
+            ("bad_paid", f"(Paid IS NOT NULL AND NOT {AMOUNT_OK_SQL.format(c='Paid')})"),
+        ]
+        if date_rule:
+            rules.append(("bad_date", f"(FromDate IS NOT NULL AND NOT {DATE_OK_SQL.format(c='FromDate')})"))
+        parts = [
+            f"SELECT '{source}' AS source, '{name}' AS rule, COUNT(*) FILTER (WHERE COALESCE({cond}, false)) AS failing, "
+            f"COUNT(*) AS total FROM {table}"
+            for name, cond in rules
+        ]
+        parts.append(
+            f"SELECT '{source}', 'exact_repeat', (SELECT COUNT(*) FROM {table}) - "
+            f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})), (SELECT COUNT(*) FROM {table})"
+        )
+        return "\nUNION ALL\n".join(parts)
+
+    return block("medical", "medical_claims", False) + "\nUNION ALL\n" + block("rx", "rx_claims", True)
+
+
+CLAIMS_VALIDATION_REPORT_SQL = _validation_sql()

@@ -106,3 +106,29 @@ def bronze_claims(raw: DataFrame, kind: str) -> DataFrame:
 def rejected_claims(raw: DataFrame, kind: str) -> DataFrame:
     """Raw rows failing validation, as text, with the comma-separated failed checks in ``reason``."""
     return with_validation(raw, kind).where(F.col("status") == "rejected").select(*quarantine_columns(kind))
+
+
+# Reference SQL (DuckDB dialect, over views named after the raw tables) stating what the
+# bronze loads return; tests compare the Spark jobs with it.
+AMOUNT_OK_SQL = r"regexp_full_match({c}, '-?[0-9]+(\.[0-9]{{1,2}})?')"
+DATE_OK_SQL = r"(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"
+
+BRONZE_MEDICAL_CLAIMS_SQL = f"""
+SELECT MemberID, ClaimID, ClaimLine, FromDate, ToDate, DiagCode, ProcCode, ProviderID,
+       TRY_CAST(Allowed AS DECIMAL(18,2)) AS Allowed, TRY_CAST(Paid AS DECIMAL(18,2)) AS Paid,
+       source_file, received_at
+FROM medical_claims
+WHERE (Allowed IS NULL OR {AMOUNT_OK_SQL.format(c="Allowed")})
+  AND (Paid IS NULL OR {AMOUNT_OK_SQL.format(c="Paid")})
+"""
+
+BRONZE_RX_CLAIMS_SQL = f"""
+SELECT MemberID, ClaimID, CAST(try_strptime(FromDate, '%Y-%m-%d') AS DATE) AS FromDate, NDC, DrugName,
+       Quantity, DaysSupply, PharmacyID,
+       TRY_CAST(Allowed AS DECIMAL(18,2)) AS Allowed, TRY_CAST(Paid AS DECIMAL(18,2)) AS Paid,
+       source_file, received_at
+FROM rx_claims
+WHERE (Allowed IS NULL OR {AMOUNT_OK_SQL.format(c="Allowed")})
+  AND (Paid IS NULL OR {AMOUNT_OK_SQL.format(c="Paid")})
+  AND (FromDate IS NULL OR {DATE_OK_SQL.format(c="FromDate")})
+"""
