@@ -32,11 +32,31 @@ def read_document_files(spark: SparkSession, path_glob: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"no document file matches {path_glob}") from exc
         raise
-    return files.select(
+    landed = files.select(
         F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")).alias("path"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
         F.col("modificationTime").alias("modified_at"),
     )
+    empty = _empty_files(spark, path_glob)
+    if empty:
+        landed = landed.unionByName(spark.createDataFrame(empty, "path string, content string, modified_at timestamp"))
+    return landed
+
+
+def _empty_files(spark: SparkSession, path_glob: str) -> list[tuple]:
+    """Zero-byte files matching the glob, from the file listing (Spark's file scans skip them)."""
+    import datetime as dt
+
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path_glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    out = []
+    for st in statuses:
+        if st.isFile() and st.getLen() == 0:
+            when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc)
+            out.append((str(st.getPath()), "", when))
+    return out
 
 
 def has_document_tag(content: Column | str) -> Column:
