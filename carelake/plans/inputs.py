@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carelake.operators.clinical import extract_medications, extract_problems
 from carelake.sources.claims import MEDICAL, RX, bronze_claims
 from carelake.sources.documents import parse_documents
+from carelake.sources.partitioning import spread
 
 DOCUMENT_FILES = "ccd_files"
 MEDICAL_CLAIMS = "medical_claims"
@@ -21,7 +22,8 @@ RX_CLAIMS = "rx_claims"
 
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A raw input table, spread over the cluster's cores when it arrives in too few splits."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def document_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.keys import patient_id_from_path
+from carelake.sources.partitioning import spread
 from carelake.schemas import DOCUMENT_XML_OPTIONS, DOCUMENT_XML_SCHEMA
 
 # A ClinicalDocument start tag, with or without a namespace prefix.
@@ -40,7 +41,7 @@ def read_document_files(spark: SparkSession, path_glob: str) -> DataFrame:
     empty = _empty_files(spark, path_glob)
     if empty:
         landed = landed.unionByName(spark.createDataFrame(empty, "path string, content string, modified_at timestamp"))
-    return landed
+    return spread(landed)
 
 
 def _empty_files(spark: SparkSession, path_glob: str) -> list[tuple]:
@@ -72,28 +73,23 @@ def parse_documents(files: DataFrame) -> DataFrame:
     content that is not well-formed XML; such rows keep their key and carry no
     sections.  ``sections`` is the list of ``structuredBody`` sections with
     the fields the extractions need.
+
+    The parsed fields are emitted by a generator over a one-element array, so
+    later filters (on ``parsed``, or the non-empty-array filter Spark infers
+    for an ``explode`` of ``sections``) stay above it: each document is parsed
+    exactly once, never re-parsed inside a pushed-down filter.
     """
     doc = F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)
+    parsed = doc._corrupt_record.isNull()
+    fields = F.struct(
+        parsed.alias("parsed"),
+        F.length("content").alias("content_chars"),
+        F.when(parsed, doc.component.structuredBody.component.section).alias("sections"),
+    )
     return (
         files.where(has_document_tag("content"))
-        .select(
-            "path",
-            patient_id_from_path("path").alias("patient_id"),
-            "modified_at",
-            F.length("content").alias("content_chars"),
-            doc.alias("doc"),
-        )
-        .select(
-            "path",
-            "patient_id",
-            F.col("doc._corrupt_record").isNull().alias("parsed"),
-            "modified_at",
-            "content_chars",
-            F.when(
-                F.col("doc._corrupt_record").isNull(),
-                F.col("doc.component.structuredBody.component.section"),
-            ).alias("sections"),
-        )
+        .select("path", patient_id_from_path("path").alias("patient_id"), "modified_at", F.inline(F.array(fields)))
+        .select("path", "patient_id", "parsed", "modified_at", "content_chars", "sections")
     )
 
 
@@ -104,13 +100,13 @@ def bad_documents(files: DataFrame) -> DataFrame:
     or ``malformed`` (the tag is there but the XML is not well-formed), tested
     in that order.
     """
-    malformed = F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)
+    malformed = F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)._corrupt_record.isNotNull()
     reason = (
         F.when(F.length("content") == 0, F.lit("empty"))
         .when(~has_document_tag("content"), F.lit("wrong_root"))
-        .when(malformed._corrupt_record.isNotNull(), F.lit("malformed"))
+        .when(malformed, F.lit("malformed"))
     )
     return (
-        files.select("path", patient_id_from_path("path").alias("patient_id"), reason.alias("reason"))
+        files.select("path", patient_id_from_path("path").alias("patient_id"), F.inline(F.array(F.struct(reason.alias("reason")))))
         .where(F.col("reason").isNotNull())
     )

@@ -1,0 +1,19 @@
+"""Input spreading for inputs that arrive in fewer splits than the cluster has cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` (default: the default parallelism) partitions.
+
+    A table stored as one large row group, or thousands of small files packed
+    into one split, would otherwise be parsed by a single task.  Inputs that
+    already have enough splits are returned unchanged, so at cluster scale this
+    adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
