@@ -31,7 +31,7 @@ def parse_amount(text: Column | str) -> Column:
 def amount_is_valid(text: Column | str) -> Column:
     """True for NULL (nothing to parse) or text that parses as an amount within decimal(18,2)."""
     t = _col(text)
-    return t.isNull() | (t.rlike(AMOUNT_PATTERN) & parse_amount(t).isNotNull())
+    return t.isNull() | parse_amount(t).isNotNull()
 
 
 def parse_iso_date(text: Column | str) -> Column:

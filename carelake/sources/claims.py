@@ -45,9 +45,8 @@ def read_claims_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def _reason(checks: list[tuple[Column, str]]) -> Column:
     """Comma-separated names of the failed checks, NULL when every check passes."""
-    failed = F.array(*[F.when(~ok, F.lit(name)) for ok, name in checks])
-    reasons = F.array_compact(failed)
-    return F.when(F.size(reasons) > 0, F.array_join(reasons, ","))
+    joined = F.concat_ws(",", *[F.when(~ok, F.lit(name)) for ok, name in checks])
+    return F.when(joined != "", joined)
 
 
 def validation_reason(raw: DataFrame, kind: str) -> Column:
@@ -90,17 +89,25 @@ def with_validation(raw: DataFrame, kind: str) -> DataFrame:
 
     Columns: the bronze columns (typed), ``<name>_text`` for every typed field,
     ``reason`` (NULL when the row passes) and ``status`` ('ok' or 'rejected').
+    Each field is parsed once; a field fails when its text is present but its
+    parsed value is not.
     """
-    reason = validation_reason(raw, kind)
-    texts = [F.col(c).alias(c + "_text") for c in typed_fields(kind)]
-    return raw.select(*typed_columns(kind), *texts, reason.alias("reason")).withColumn(
+    typed_names = typed_fields(kind)
+    texts = [F.col(c).alias(c + "_text") for c in typed_names]
+    parsed = raw.select(*typed_columns(kind), *texts)
+    checks = [(~(F.col(c + "_text").isNotNull() & F.col(c).isNull()), CHECK_NAMES[c]) for c in typed_names]
+    reason = _reason(checks)
+    return parsed.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected"))
     )
 
 
+CHECK_NAMES = {"Allowed": "bad_allowed", "Paid": "bad_paid", "FromDate": "bad_from_date"}
+
+
 def bronze_claims(raw: DataFrame, kind: str) -> DataFrame:
     """Validated, typed claim rows: one per raw row whose amounts (and rx fill date) parse."""
-    return raw.where(validation_reason(raw, kind).isNull()).select(*typed_columns(kind))
+    return with_validation(raw, kind).where(F.col("status") == "ok").select(*bronze_columns(kind))
 
 
 def rejected_claims(raw: DataFrame, kind: str) -> DataFrame:
