@@ -14,6 +14,22 @@ from carelake.sources.documents import bad_documents, parse_documents
 from tests.compare import assert_same, spark_rows
 
 
+def ndc11_of(text):
+    """The 11-digit drug code repair rules, written out in Python."""
+    if text is None:
+        return None
+    t = text.strip()
+    if re.fullmatch(r"[0-9]{11}", t):
+        return t
+    groups = t.split("-")
+    if len(groups) == 3 and all(re.fullmatch(r"[0-9]+", g) for g in groups):
+        if tuple(len(g) for g in groups) in {(5, 4, 2), (4, 4, 2), (5, 3, 2), (5, 4, 1)}:
+            return groups[0].zfill(5) + groups[1].zfill(4) + groups[2].zfill(2)
+    if re.fullmatch(r"[0-9]{1,10}", t):
+        return t.zfill(11)
+    return None
+
+
 def _local(tag):
     return tag.rsplit("}", 1)[-1]
 

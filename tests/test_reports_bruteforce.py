@@ -10,28 +10,13 @@ import pandas as pd
 
 from carelake.plans import entrypoints as E
 from carelake.plans import inputs
+from tests.test_clinical import ndc11_of as ndc11
 
 
 def _dirs(root):
     return [d for d in (f"{root}/sf0.001", f"{root}/odd") if os.path.isdir(d)]
 
 
-def ndc11(text):
-    """The NDC repair rules, written out in Python."""
-    if text is None:
-        return None
-    t = text.strip()
-    if re.fullmatch(r"[0-9]{11}", t):
-        return t
-    groups = t.split("-")
-    if len(groups) == 3 and all(re.fullmatch(r"[0-9]+", g) for g in groups):
-        if tuple(len(g) for g in groups) in {(5, 4, 2), (4, 4, 2), (5, 3, 2), (5, 4, 1)}:
-            return groups[0].zfill(5) + groups[1].zfill(4) + groups[2].zfill(2)
-    if re.fullmatch(r"[0-9]{1,10}", t):
-        return t.zfill(11)
-    return None
-
-
 def _pdf(df):
     return df.toPandas()
 
