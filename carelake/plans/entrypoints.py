@@ -9,7 +9,6 @@ read back from the table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.operators import clinical as _clinical
 from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, quality, sketches, trends

@@ -12,9 +12,7 @@ from tests.test_clinical import (
     _child,
     _children,
     _key,
-    _parsed_documents,
     _path,
-    _sections,
     brute_medications,
     brute_problems,
     ndc11_of,
