@@ -371,3 +371,13 @@ def high_cost_patient_classifier(spark: SparkSession, data_dir: str) -> DataFram
     return models.high_cost_patient_classifier(
         inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), probs, meds
     )
+
+
+def profile_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the profile as JSON lines per patient into a fresh folder under the job state root; return the documents."""
+    from carelake.plans.export import profile_documents, write_profile_documents
+    from carelake.session import new_work_dir
+
+    profile = patient_profile(spark, data_dir)
+    write_profile_documents(profile, new_work_dir(spark, "profile_export"))
+    return profile_documents(profile)
