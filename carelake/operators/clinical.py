@@ -191,3 +191,72 @@ def entry_shape_report(docs: DataFrame, title: str = PROBLEMS) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("items"))
         .select("level", F.col("n").cast("int").alias("n"), "items")
     )
+
+
+def _or_empty(c: Column) -> Column:
+    return F.coalesce(c, F.array())
+
+
+def _problem_names(projection: Column) -> Column:
+    """Problem names of a problems-section projection, one per row :func:`extract_problems` would emit."""
+    none = F.array(F.lit(None).cast("string"))
+    return F.flatten(
+        F.transform(
+            _or_empty(projection),
+            lambda e: F.when(F.coalesce(F.size(e.observations), F.lit(0)) == 0, none).otherwise(
+                F.flatten(
+                    F.transform(
+                        e.observations,
+                        lambda o: F.when(F.coalesce(F.size(o.translations), F.lit(0)) == 0, none).otherwise(
+                            F.transform(o.translations, lambda t: t.problem_name)
+                        ),
+                    )
+                )
+            ),
+        )
+    )
+
+
+def clinical_lists(
+    docs: DataFrame, medications_title: str = MEDICATIONS, problems_title: str = PROBLEMS
+) -> tuple[DataFrame, DataFrame]:
+    """Per patient, the sorted problem and medication name lists, from one pass over the documents.
+
+    Returns ``(problem_lists, medication_lists)`` with columns
+    ``patient_id, active_problems`` and ``patient_id, active_medications``;
+    a patient without rows of a kind is absent from that frame.  Both lists
+    come from a single deduplication and a single aggregation, so each document
+    is parsed once.  The lists hold exactly one element per row of
+    :func:`extract_problems` and :func:`extract_medications`.
+    """
+    sections = document_sections(docs).where(F.col("title").isin(medications_title, problems_title))
+    both = sections.select(
+        "patient_id",
+        F.when(F.col("title") == medications_title, medication_projection(F.col("entry"))).alias("m"),
+        F.when(F.col("title") == problems_title, problem_projection(F.col("entry"))).alias("p"),
+    ).distinct()
+    medication_names = F.filter(F.transform(_or_empty(F.col("m")), lambda x: x.medication_name), lambda n: n.isNotNull())
+    items = F.concat(
+        F.transform(medication_names, lambda n: F.struct(F.lit("m").alias("kind"), n.alias("name"))),
+        F.transform(_problem_names(F.col("p")), lambda n: F.struct(F.lit("p").alias("kind"), n.alias("name"))),
+    )
+    lists = (
+        both.select("patient_id", F.explode(items).alias("item"))
+        .groupBy("patient_id")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("item.kind") == "p", F.struct(F.col("item.name").alias("problem_name"))))).alias(
+                "active_problems"
+            ),
+            F.sort_array(
+                F.collect_list(F.when(F.col("item.kind") == "m", F.struct(F.col("item.name").alias("medication_name"))))
+            ).alias("active_medications"),
+        )
+    )
+    problem_lists = lists.where(F.size("active_problems") > 0).select("patient_id", "active_problems")
+    medication_lists = lists.where(F.size("active_medications") > 0).select("patient_id", "active_medications")
+    return problem_lists, medication_lists
+
+
+def extract_clinical(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(problems, medications) rows of the same documents."""
+    return extract_problems(docs), extract_medications(docs)

@@ -16,7 +16,7 @@ from carelake.operators.claims import medical_claims_summary as _medical_claims_
 from carelake.operators.claims import rx_claims_summary as _rx_claims_summary
 from carelake.operators.profile import PROFILE_COLUMNS
 from carelake.operators.profile import patient_profile as _patient_profile
-from carelake.operators.profile import patient_profile_from_summaries
+from carelake.operators.profile import patient_profile_from_documents, patient_profile_from_summaries
 from carelake.plans import inputs, jobs
 from carelake.schemas import MEDICATION_COLUMNS
 from carelake.sources.claims import MEDICAL, RX, bronze_columns
@@ -100,12 +100,8 @@ def rx_claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold profile computed straight from the raw inputs (no tables written)."""
-    docs = inputs.bronze_documents(spark, data_dir)
-    return _patient_profile(
-        inputs.bronze_medical(spark, data_dir),
-        inputs.bronze_rx(spark, data_dir),
-        _clinical.extract_problems(docs),
-        _clinical.extract_medications(docs),
+    return patient_profile_from_documents(
+        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
     ).select(*PROFILE_COLUMNS)
 
 
@@ -193,7 +189,8 @@ def claim_id_reuse_across_members(spark: SparkSession, data_dir: str) -> DataFra
 
 def _clinical_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     docs = inputs.bronze_documents(spark, data_dir)
-    return docs, _clinical.extract_problems(docs), _clinical.extract_medications(docs)
+    problems, medications = _clinical.extract_clinical(docs)
+    return docs, problems, medications
 
 
 def source_coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,15 @@ def test_copying_a_document_changes_nothing(spark, data_root):
         return sorted(map(tuple, extract_medications(docs).collect()), key=str), sorted(map(tuple, extract_problems(docs).collect()), key=str)
 
     assert flat(parse_documents(files)) == flat(parse_documents(copied))
+
+
+def test_profile_from_documents_equals_profile_from_rows(spark, data_root):
+    from carelake.operators.profile import patient_profile_from_documents
+
+    for d in (f"{data_root}/sf0.001", f"{data_root}/odd", f"{data_root}/sf0.01"):
+        if not os.path.isdir(d):
+            continue
+        medical, rx, docs = inputs.bronze_medical(spark, d), inputs.bronze_rx(spark, d), inputs.bronze_documents(spark, d)
+        one_pass = patient_profile_from_documents(medical, rx, docs)
+        from_rows = patient_profile(medical, rx, inputs.problems(spark, d), inputs.medications(spark, d))
+        assert sorted(map(str, one_pass.collect())) == sorted(map(str, from_rows.collect()))
