@@ -24,7 +24,12 @@ CSV_COLUMNS = {MEDICAL: MEDICAL_CSV_COLUMNS, RX: RX_CSV_COLUMNS}
 
 
 def read_claims_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read claim CSV files (a file, folder or glob) as text columns bound by header name."""
+    """Read claim CSV files (a file, folder or glob) as text columns bound by header name.
+
+    Every file of one load must share the header layout of the first: Spark
+    checks each file's header (``enforceSchema=false``) and fails the load
+    otherwise, instead of silently binding a reordered file by position.
+    """
     columns = CSV_COLUMNS[kind]
     raw = (
         spark.read.option("header", True)
