@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from carelake.operators.clinical import extract_medications, extract_problems
 from carelake.operators.profile import PROFILE_COLUMNS, patient_profile
@@ -51,20 +52,35 @@ class ProfileUpserter:
     kept.  The result after any sequence of batches equals a full rebuild.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, gold_table: str = "gold_patient_master"):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, gold_table: str = "gold_patient_master", key_buckets: int = 256
+    ):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.gold_table = gold_table
+        self.key_buckets = key_buckets
         self.ledger = StageLedger(spark, self.state_dir + "/ledger", "batches")
 
-    def _store(self, name: str, df: DataFrame, batch_id: str) -> None:
-        df.write.mode("overwrite").parquet(f"{self.state_dir}/{name}/batch_id={batch_id}")
+    def _bucket(self, key: str):
+        """Hash bucket of a patient key (NULL keys share the bucket of the empty text)."""
+        return F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(""))), F.lit(self.key_buckets)).cast("int")
 
-    def _stored(self, name: str, schema_from: DataFrame) -> DataFrame:
+    def _store(self, name: str, df: DataFrame, key: str, batch_id: str) -> None:
+        """Write a batch's rows under ``batch_id=<id>/key_bucket=<n>`` (overwrite: replays are harmless)."""
+        df.withColumn("key_bucket", self._bucket(key)).write.mode("overwrite").partitionBy("key_bucket").parquet(
+            f"{self.state_dir}/{name}/batch_id={batch_id}"
+        )
+
+    def _stored(self, name: str, schema_from: DataFrame, buckets: list[int]) -> DataFrame:
+        """Stored rows of the given key buckets only; partition pruning skips every other folder."""
         location = f"{self.state_dir}/{name}"
         if not _exists(self.spark, location):
             return schema_from.limit(0)
-        return self.spark.read.parquet(location).drop("batch_id")
+        schema = StructType(
+            [*schema_from.schema.fields, StructField("batch_id", StringType()), StructField("key_bucket", IntegerType())]
+        )
+        rows = self.spark.read.schema(schema).parquet(location).where(F.col("key_bucket").isin(buckets))
+        return rows.drop("batch_id", "key_bucket")
 
     def apply(self, batch_id: str, medical: DataFrame, rx: DataFrame, files: DataFrame) -> str:
         """Apply one batch (raw medical rows, raw rx rows, landed files); 'applied' or 'already applied'."""
@@ -73,19 +89,28 @@ class ProfileUpserter:
         med = bronze_claims(medical, MEDICAL)
         rxb = bronze_claims(rx, RX)
         docs = parse_documents(files)
-        self._store("medical", med, batch_id)
-        self._store("rx", rxb, batch_id)
-        self._store("documents", docs, batch_id)
-        stored_med = self._stored("medical", med)
-        stored_rx = self._stored("rx", rxb)
-        stored_docs = self._stored("documents", docs).dropDuplicates(["path"])
+        self._store("medical", med, "MemberID", batch_id)
+        self._store("rx", rxb, "MemberID", batch_id)
+        self._store("documents", docs, "patient_id", batch_id)
+
+        frames = {"medical": med, "rx": rxb, "documents": docs}
+
+        def batch_rows(name: str):
+            schema = StructType([*frames[name].schema.fields, StructField("key_bucket", IntegerType())])
+            return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{name}/batch_id={batch_id}")
 
         touched = (
-            self.spark.read.parquet(f"{self.state_dir}/medical/batch_id={batch_id}").select(F.col("MemberID").alias("patient_id"))
-            .unionByName(self.spark.read.parquet(f"{self.state_dir}/rx/batch_id={batch_id}").select(F.col("MemberID").alias("patient_id")))
-            .unionByName(self.spark.read.parquet(f"{self.state_dir}/documents/batch_id={batch_id}").select("patient_id"))
+            batch_rows("medical").select(F.col("MemberID").alias("patient_id"), "key_bucket")
+            .unionByName(batch_rows("rx").select(F.col("MemberID").alias("patient_id"), "key_bucket"))
+            .unionByName(batch_rows("documents").select("patient_id", "key_bucket"))
             .distinct()
         )
+        # at most key_buckets small integers reach the driver
+        buckets = [r.key_bucket for r in touched.select("key_bucket").distinct().collect()]
+        touched = touched.drop("key_bucket")
+        stored_med = self._stored("medical", med, buckets)
+        stored_rx = self._stored("rx", rxb, buckets)
+        stored_docs = self._stored("documents", docs, buckets).dropDuplicates(["path"])
         keys = touched.where(F.col("patient_id").isNotNull())
         null_touched = touched.where(F.col("patient_id").isNull()).limit(1).count() > 0
 
