@@ -294,3 +294,49 @@ counts AS (SELECT e.patient_id, e.window_end, COUNT(DISTINCT f.ndc11) AS drugs
 SELECT patient_id, MAX(drugs) AS max_drugs, MIN(window_end) FILTER (WHERE drugs = mx) AS window_end FROM (
   SELECT *, MAX(drugs) OVER (PARTITION BY patient_id) AS mx FROM counts) GROUP BY patient_id HAVING MAX(drugs) >= 5
 """
+
+
+def rx_adherence_pdc(bronze_rx: DataFrame, adherent_at: float = 0.8, max_supply_days: int = 365) -> DataFrame:
+    """Proportion of days covered (PDC) per patient and drug.
+
+    Each fill covers ``FromDate .. FromDate + DaysSupply - 1`` (DaysSupply a
+    whole number of days, 1 to ``max_supply_days``; other fills are left out,
+    as are fills with a negative Paid).  Overlapping coverage counts once.  The
+    period runs from the first fill to the last covered day; ``pdc`` is covered
+    days over period days and ``adherent`` is ``pdc >= adherent_at``.
+
+    Coverage intervals are merged with windows over one patient's distinct
+    fill days of one drug, so no window ever holds raw rows of a busy member.
+    """
+    supply = F.when(F.col("DaysSupply").rlike(r"^[0-9]{1,4}$"), F.col("DaysSupply").cast("int"))
+    fills = (
+        _fills(bronze_rx, non_negative_paid=True)
+        .select(
+            F.col("MemberID").alias("patient_id"),
+            "ndc11",
+            F.col("FromDate").alias("start"),
+            supply.alias("days"),
+        )
+        .where(F.col("days").between(1, max_supply_days))
+        .groupBy("patient_id", "ndc11", "start")
+        .agg(F.max(F.date_add("start", F.col("days") - 1)).alias("end"))
+    )
+    by_drug = Window.partitionBy("patient_id", "ndc11").orderBy("start")
+    reach = F.max("end").over(by_drug.rowsBetween(Window.unboundedPreceding, -1))
+    runs = fills.withColumn(
+        "new_run", F.when(F.col("start") <= F.date_add(reach, 1), 0).otherwise(1)
+    ).withColumn("run", F.sum("new_run").over(by_drug.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = runs.groupBy("patient_id", "ndc11", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
+    )
+    return (
+        merged.groupBy("patient_id", "ndc11")
+        .agg(
+            F.min("start").alias("first_fill"),
+            F.max("end").alias("period_end"),
+            F.sum(F.datediff("end", "start") + 1).cast("bigint").alias("covered_days"),
+        )
+        .withColumn("period_days", (F.datediff("period_end", "first_fill") + 1).cast("bigint"))
+        .withColumn("pdc", F.col("covered_days") / F.col("period_days"))
+        .withColumn("adherent", F.col("pdc") >= F.lit(adherent_at))
+    )

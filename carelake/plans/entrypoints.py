@@ -378,3 +378,8 @@ def profile_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = patient_profile(spark, data_dir)
     write_profile_documents(profile, new_work_dir(spark, "profile_export"))
     return profile_documents(profile)
+
+
+def rx_adherence_pdc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proportion of days covered by fills, per patient and drug."""
+    return pharmacy.rx_adherence_pdc(inputs.bronze_rx(spark, data_dir))

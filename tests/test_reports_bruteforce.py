@@ -167,3 +167,34 @@ def test_sample_is_whole_claims_and_reproducible(spark, data_root):
     distinct = raw.ClaimID.nunique()
     assert abs(len(chosen) - 0.01 * distinct) <= 0.2 * 0.01 * distinct
     assert set(_pdf(E.sample_claims_audit(spark, d)).ClaimID) == chosen
+
+
+def test_adherence_pdc_matches_day_sets(spark, data_root):
+    import datetime as dt
+
+    for d in _dirs(data_root):
+        rows = _pdf(inputs.bronze_rx(spark, d).select("MemberID", "FromDate", "NDC", "DaysSupply", "Paid"))
+        covered = defaultdict(set)
+        for r in rows.itertuples():
+            code = ndc11(r.NDC)
+            if r.MemberID is None or r.FromDate is None or code is None:
+                continue
+            if r.Paid is not None and r.Paid < 0:
+                continue
+            if not isinstance(r.DaysSupply, str) or not re.fullmatch(r"[0-9]{1,4}", r.DaysSupply):
+                continue
+            days = int(r.DaysSupply)
+            if not 1 <= days <= 365:
+                continue
+            for k in range(days):
+                covered[(r.MemberID, code)].add(r.FromDate + dt.timedelta(days=k))
+        expected = {}
+        for key, day_set in covered.items():
+            first, last = min(day_set), max(day_set)
+            period = (last - first).days + 1
+            expected[key] = (first, last, len(day_set), period)
+        got = {
+            (r.patient_id, r.ndc11): (r.first_fill, r.period_end, r.covered_days, r.period_days)
+            for r in E.rx_adherence_pdc(spark, d).collect()
+        }
+        assert got == expected
