@@ -23,3 +23,8 @@ def normal_key(text: Column | str) -> Column:
 def label_form(text: Column | str) -> Column:
     """Display label form: trimmed, inner white-space runs collapsed to one blank."""
     return F.regexp_replace(strip_ws(text), r"\s+", " ")
+
+
+def size_or_zero(array: Column | str) -> Column:
+    """Number of elements, 0 for a NULL array, whatever the session's legacy size-of-NULL setting."""
+    return F.size(F.coalesce(_col(array), F.array()))

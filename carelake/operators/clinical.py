@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.text import size_or_zero
+
 MEDICATIONS = "MEDICATIONS"
 PROBLEMS = "PROBLEMS"
 
 
 def _size0(c: Column) -> Column:
-    return F.coalesce(F.size(c), F.lit(0))
+    return size_or_zero(c)
 
 
 def document_sections(docs: DataFrame) -> DataFrame:
@@ -203,11 +205,11 @@ def _problem_names(projection: Column) -> Column:
     return F.flatten(
         F.transform(
             _or_empty(projection),
-            lambda e: F.when(F.coalesce(F.size(e.observations), F.lit(0)) == 0, none).otherwise(
+            lambda e: F.when(size_or_zero(e.observations) == 0, none).otherwise(
                 F.flatten(
                     F.transform(
                         e.observations,
-                        lambda o: F.when(F.coalesce(F.size(o.translations), F.lit(0)) == 0, none).otherwise(
+                        lambda o: F.when(size_or_zero(o.translations) == 0, none).otherwise(
                             F.transform(o.translations, lambda t: t.problem_name)
                         ),
                     )

@@ -132,3 +132,22 @@ def test_profile_from_documents_equals_profile_from_rows(spark, data_root):
         one_pass = patient_profile_from_documents(medical, rx, docs)
         from_rows = patient_profile(medical, rx, inputs.problems(spark, d), inputs.medications(spark, d))
         assert sorted(map(str, one_pass.collect())) == sorted(map(str, from_rows.collect()))
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, data_root):
+    d = f"{data_root}/odd" if os.path.isdir(f"{data_root}/odd") else f"{data_root}/sf0.001"
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results.append(
+                (
+                    sorted(map(str, E.patient_profile(spark, d).collect())),
+                    sorted(map(str, E.section_inventory(spark, d).collect())),
+                    sorted(map(str, E.patient_document_stats(spark, d).collect())),
+                )
+            )
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
