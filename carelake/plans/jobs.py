@@ -8,6 +8,7 @@ API, never spliced into SQL text.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -269,6 +270,7 @@ def refresh_all(
     status is 'success', 'failed', 'skipped' (a table it depends on failed, or
     any earlier table failed under ``stop_on_error``) or, with a ``ledger``
     from an interrupted run, 'reused' for tables completed before the stop.
+    ``interrupt_after`` stops the run once the named table's level is built.
     """
     table_of = {
         "bronze_documents": names.bronze_documents,
@@ -302,27 +304,43 @@ def refresh_all(
     }
     reports: dict[str, TableReport] = {}
     failed_any = False
-    for key, stage, deps in STAGES:
-        if stop_on_error and failed_any:
-            reports[key] = TableReport(key, stage, "skipped")
-            continue
-        if any(reports[d].status not in ("success", "reused") for d in deps):
-            reports[key] = TableReport(key, stage, "skipped")
-            continue
+
+    def build(key: str, stage: str) -> TableReport:
         done = ledger.read(key) if ledger else None
         if done is not None and done.get("table") == table_of[key]:
-            reports[key] = TableReport(key, stage, "reused", int(done["row_count"]))
+            return TableReport(key, stage, "reused", int(done["row_count"]))
+        try:
+            rows = builders[key]()
+        except Exception as exc:  # reported as failed; dependants are skipped
+            return TableReport(key, stage, "failed", None, f"{type(exc).__name__}: {exc}")
+        if ledger:
+            ledger.record(key, {"table": table_of[key], "row_count": int(rows)})
+        return TableReport(key, stage, "success", int(rows))
+
+    # Without stop-on-error, tables of one dependency level are built concurrently: Spark runs
+    # jobs submitted from several threads side by side, filling cores that a single job leaves idle.
+    # With stop-on-error the order of STAGES is kept, since it defines which tables come later.
+    levels = [[s for s in STAGES if s[1] == stage] for stage in ("bronze", "silver", "gold")]
+    waves = [[s] for s in STAGES] if stop_on_error else levels
+    for wave in waves:
+        runnable = []
+        for key, stage, deps in wave:
+            if stop_on_error and failed_any:
+                reports[key] = TableReport(key, stage, "skipped")
+            elif any(reports[d].status not in ("success", "reused") for d in deps):
+                reports[key] = TableReport(key, stage, "skipped")
+            else:
+                runnable.append((key, stage))
+        if len(runnable) > 1:
+            with ThreadPoolExecutor(max_workers=len(runnable)) as pool:
+                done = list(pool.map(lambda ks: build(*ks), runnable))
         else:
-            try:
-                rows = builders[key]()
-                reports[key] = TableReport(key, stage, "success", int(rows))
-                if ledger:
-                    ledger.record(key, {"table": table_of[key], "row_count": int(rows)})
-            except Exception as exc:  # reported as failed; dependants are skipped
-                failed_any = True
-                reports[key] = TableReport(key, stage, "failed", None, f"{type(exc).__name__}: {exc}")
-        if interrupt_after == key:
-            raise RefreshInterrupted(f"stopped after {key}")
+            done = [build(key, stage) for key, stage in runnable]
+        for report in done:
+            reports[report.table_name] = report
+            failed_any = failed_any or report.status == "failed"
+        if interrupt_after is not None and any(key == interrupt_after for key, _, _ in wave):
+            raise RefreshInterrupted(f"stopped after {interrupt_after}")
     return [reports[k] for k, _, _ in STAGES]
 
 
