@@ -71,7 +71,7 @@ def rx_claims_summary(bronze_rx: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the per-patient claim summaries.
+# Expected-result SQL (DuckDB) for the per-patient claim summaries.
 def _bronze_ctes() -> str:
     from carelake.sources.claims import BRONZE_MEDICAL_CLAIMS_SQL, BRONZE_RX_CLAIMS_SQL
 

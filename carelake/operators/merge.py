@@ -48,7 +48,7 @@ def merge_rx_claims(current: DataFrame | None, arriving: DataFrame) -> DataFrame
     return merged.select(*RX_CURRENT_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the current-state tables, over the raw tables.
+# Expected-result SQL (DuckDB) for the current-state tables, over the raw tables.
 def _current_sql(kind: str) -> str:
     from carelake.sources.claims import BRONZE_MEDICAL_CLAIMS_SQL, BRONZE_RX_CLAIMS_SQL
 

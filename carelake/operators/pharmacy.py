@@ -232,7 +232,7 @@ def unusual_paid_amounts(bronze_rx: DataFrame, min_rows: int = 20, threshold: fl
     )
 
 
-# Reference SQL (DuckDB) for the pharmacy reports, over the raw tables.
+# Expected-result SQL (DuckDB) for the pharmacy reports, over the raw tables.
 def _rx_sql() -> str:
     from carelake.functions.ndc import ndc11_sql
     from carelake.sources.claims import BRONZE_RX_CLAIMS_SQL

@@ -175,7 +175,7 @@ def document_patient_keys(files: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the quality reports, over the raw tables.
+# Expected-result SQL (DuckDB) for the quality reports, over the raw tables.
 CLAIM_ID_REUSE_ACROSS_MEMBERS_SQL = """
 SELECT source, ClaimID, members, row_count FROM (
   SELECT 'medical' AS source, ClaimID, COUNT(DISTINCT MemberID) AS members, COUNT(*) AS row_count

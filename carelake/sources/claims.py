@@ -120,7 +120,7 @@ def rejected_claims(raw: DataFrame, kind: str) -> DataFrame:
     return with_validation(raw, kind).where(F.col("status") == "rejected").select(*quarantine_columns(kind))
 
 
-# Reference SQL (DuckDB dialect, over views named after the raw tables) stating what the
+# Expected-result SQL (DuckDB dialect, over views named after the raw tables) stating what the
 # bronze loads return; tests compare the Spark jobs with it.
 AMOUNT_OK_SQL = r"regexp_full_match({c}, '-?[0-9]+(\.[0-9]{{1,2}})?')"
 DATE_OK_SQL = r"(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"

@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute-force computations with pandas."""
+"""Reports without expected-result SQL, checked against brute-force computations with pandas."""
 
 import itertools
 import math
