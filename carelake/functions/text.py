@@ -28,3 +28,12 @@ def label_form(text: Column | str) -> Column:
 def size_or_zero(array: Column | str) -> Column:
     """Number of elements, 0 for a NULL array, whatever the session's legacy size-of-NULL setting."""
     return F.size(F.coalesce(_col(array), F.array()))
+
+
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's values (field names included, so NULL and empty text differ).
+
+    Grouping by the digest instead of by every column moves 32 bytes per row
+    through a shuffle instead of the whole row.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)

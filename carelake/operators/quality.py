@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.keys import file_name, file_stem, patient_id_from_path, stem_has_underscore
 from carelake.functions.parsing import amount_is_valid, iso_date_is_valid
-from carelake.functions.text import normal_key
+from carelake.functions.text import normal_key, row_digest
 
 MEDICAL_RULES = ["null_member", "member_not_clean", "null_claim", "bad_allowed", "bad_paid", "exact_repeat"]
 RX_RULES = ["null_member", "member_not_clean", "null_claim", "bad_allowed", "bad_paid", "bad_date", "exact_repeat"]
@@ -21,7 +21,7 @@ RX_RULES = ["null_member", "member_not_clean", "null_claim", "bad_allowed", "bad
 def exact_repeat_count(raw: DataFrame) -> DataFrame:
     """One row: rows beyond the first of every group of rows equal in all columns (NULLs equal)."""
     return (
-        raw.groupBy(*raw.columns)
+        raw.groupBy(row_digest(raw.columns).alias("digest"))
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("exact_repeat"))
     )
@@ -42,17 +42,25 @@ def _rule_checks() -> dict:
 def _validation_long(raw: DataFrame, source: str, rules: list[str]) -> DataFrame:
     """Rule failures of one source from a single pipeline.
 
-    Rows are first collapsed to distinct rows with their multiplicity ``n``;
-    every rule depends only on a row's values, so failures are ``sum(n)`` over
-    failing distinct rows and repeats are ``sum(n - 1)``.
+    Rows are first collapsed to distinct rows (by a digest of all columns)
+    with their multiplicity ``n``; every rule depends only on a row's values,
+    so failures are ``sum(n)`` over failing distinct rows and repeats are
+    ``sum(n - 1)``.  Rule flags are computed before the shuffle, which moves
+    only the digest and the flags.
     """
     checks = _rule_checks()
     row_rules = [r for r in rules if r != "exact_repeat"]
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    flagged = raw.select(
+        row_digest(raw.columns).alias("digest"),
+        *[F.coalesce(checks[r], F.lit(False)).cast("int").alias(r) for r in row_rules],
+    )
+    distinct_rows = flagged.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("n"), *[F.max(r).alias(r) for r in row_rules]
+    )
     counts = distinct_rows.agg(
         F.sum("n").alias("total"),
         F.sum(F.col("n") - 1).alias("exact_repeat"),
-        *[F.sum(F.when(F.coalesce(checks[r], F.lit(False)), F.col("n")).otherwise(0)).alias(r) for r in row_rules],
+        *[F.sum(F.col(r) * F.col("n")).alias(r) for r in row_rules],
     )
     return counts.select(
         F.lit(source).alias("source"),
