@@ -50,6 +50,10 @@ class ProfileUpserter:
     batch's own folder; the patients the batch touches are recomputed from
     everything stored for them; their gold rows are replaced and all others
     kept.  The result after any sequence of batches equals a full rebuild.
+
+    The upserter owns its gold table: the table is created over
+    ``<state_dir>/gold``, partitioned by ``key_bucket`` (a hash of the patient
+    key), and each batch overwrites only the buckets it touches.
     """
 
     def __init__(
@@ -82,6 +86,38 @@ class ProfileUpserter:
         rows = self.spark.read.schema(schema).parquet(location).where(F.col("key_bucket").isin(buckets))
         return rows.drop("batch_id", "key_bucket")
 
+    def _merge_into_gold(
+        self, fresh: DataFrame, keys: DataFrame, null_touched: bool, buckets: list[int], batch_id: str
+    ) -> None:
+        """Replace the touched key buckets of the gold table; every other bucket is left as it is.
+
+        The new content of the touched buckets (their untouched patients plus
+        the recomputed ones) is staged first, then written over just those
+        partitions (dynamic partition overwrite), so the gold table is never
+        read and overwritten by the same job.  Replaying a batch rewrites the
+        same partitions with the same rows.
+        """
+        fresh = fresh.withColumn("key_bucket", self._bucket("patient_id"))
+        if table_exists(self.spark, self.gold_table):
+            old = self.spark.table(self.gold_table).where(F.col("key_bucket").isin(buckets))
+            kept = old.where(F.col("patient_id").isNotNull()).join(keys, "patient_id", "left_anti")
+            if not null_touched:
+                kept = kept.unionByName(old.where(F.col("patient_id").isNull()))
+            merged = kept.unionByName(fresh)
+        else:
+            merged = fresh
+        staging = f"{self.state_dir}/gold_staging/batch_id={batch_id}"
+        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
+        staged = self.spark.read.schema(merged.schema).parquet(staging)
+        location = f"{self.state_dir}/gold"
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(
+            location
+        )
+        if not table_exists(self.spark, self.gold_table):
+            self.spark.catalog.createTable(self.gold_table, path=location, source="parquet")
+        self.spark.catalog.recoverPartitions(self.gold_table)
+        self.spark.catalog.refreshTable(self.gold_table)
+
     def apply(self, batch_id: str, medical: DataFrame, rx: DataFrame, files: DataFrame) -> str:
         """Apply one batch (raw medical rows, raw rx rows, landed files); 'applied' or 'already applied'."""
         if self.ledger.read(batch_id) is not None:
@@ -127,14 +163,6 @@ class ProfileUpserter:
             extract_problems(docs_t),
             extract_medications(docs_t),
         ).select(*PROFILE_COLUMNS)
-        if table_exists(self.spark, self.gold_table):
-            old = self.spark.table(self.gold_table)
-            kept = old.where(F.col("patient_id").isNotNull()).join(keys, "patient_id", "left_anti")
-            if not null_touched:
-                kept = kept.unionByName(old.where(F.col("patient_id").isNull()))
-            gold = kept.unionByName(fresh)
-        else:
-            gold = fresh
-        replace_table(gold, self.gold_table, allow_empty=True)
+        self._merge_into_gold(fresh, keys, null_touched, buckets, batch_id)
         self.ledger.record(batch_id, {"table": self.gold_table, "row_count": 0})
         return "applied"
