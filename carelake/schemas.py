@@ -92,13 +92,5 @@ PROFILE = StructType(
     ]
 )
 
-DOCUMENT_ROW = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("patient_id", StringType()),
-        StructField("parsed", BooleanType()),
-    ]
-)
-
 MEDICATION_COLUMNS = ["patient_id", "id", "code_system", "code_system_name", "medication_name"]
 PROBLEM_COLUMNS = ["patient_id", "id", "code", "code_system", "code_system_name", "problem_name"]

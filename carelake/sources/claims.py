@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.parsing import amount_is_valid, iso_date_is_valid, parse_amount, parse_iso_date
+from carelake.functions.parsing import parse_amount, parse_iso_date
 from carelake.schemas import FILE_COLUMNS, MEDICAL_CSV_COLUMNS, RX_CSV_COLUMNS
 
 MEDICAL = "medical"
@@ -54,13 +54,6 @@ def _reason(checks: list[tuple[Column, str]]) -> Column:
     return F.when(joined != "", joined)
 
 
-def validation_reason(raw: DataFrame, kind: str) -> Column:
-    checks = [(amount_is_valid("Allowed"), "bad_allowed"), (amount_is_valid("Paid"), "bad_paid")]
-    if kind == RX:
-        checks.append((iso_date_is_valid("FromDate"), "bad_from_date"))
-    return _reason(checks)
-
-
 def typed_fields(kind: str) -> list[str]:
     """Fields that bronze types: the amounts, and the fill date of pharmacy claims."""
     return ["FromDate", "Allowed", "Paid"] if kind == RX else ["Allowed", "Paid"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.keys import patient_id_from_path
 from carelake.sources.partitioning import spread
-from carelake.schemas import DOCUMENT_XML_OPTIONS, DOCUMENT_XML_SCHEMA
+from carelake.schemas import DOCUMENT_XML_OPTIONS, DOCUMENT_XML_SCHEMA, RAW_DOCUMENT_FILES
 
 # A ClinicalDocument start tag, with or without a namespace prefix.
 DOCUMENT_START_TAG = r"<([A-Za-z_][A-Za-z0-9_.-]*:)?ClinicalDocument[\s/>]"
@@ -40,7 +40,7 @@ def read_document_files(spark: SparkSession, path_glob: str) -> DataFrame:
     )
     empty = _empty_files(spark, path_glob)
     if empty:
-        landed = landed.unionByName(spark.createDataFrame(empty, "path string, content string, modified_at timestamp"))
+        landed = landed.unionByName(spark.createDataFrame(empty, RAW_DOCUMENT_FILES))
     return spread(landed)
 
 
