@@ -219,16 +219,13 @@ def _problem_names(projection: Column) -> Column:
     )
 
 
-def clinical_lists(
-    docs: DataFrame, medications_title: str = MEDICATIONS, problems_title: str = PROBLEMS
-) -> tuple[DataFrame, DataFrame]:
+def clinical_lists(docs: DataFrame, medications_title: str = MEDICATIONS, problems_title: str = PROBLEMS) -> DataFrame:
     """Per patient, the sorted problem and medication name lists, from one pass over the documents.
 
-    Returns ``(problem_lists, medication_lists)`` with columns
-    ``patient_id, active_problems`` and ``patient_id, active_medications``;
-    a patient without rows of a kind is absent from that frame.  Both lists
-    come from a single deduplication and a single aggregation, so each document
-    is parsed once.  The lists hold exactly one element per row of
+    Columns ``patient_id, active_problems, active_medications``; a list is
+    NULL when the patient has no rows of that kind.  Both lists come from a
+    single deduplication and a single aggregation, so each document is parsed
+    once.  The lists hold exactly one element per row of
     :func:`extract_problems` and :func:`extract_medications`.
     """
     sections = document_sections(docs).where(F.col("title").isin(medications_title, problems_title))
@@ -254,9 +251,11 @@ def clinical_lists(
             ).alias("active_medications"),
         )
     )
-    problem_lists = lists.where(F.size("active_problems") > 0).select("patient_id", "active_problems")
-    medication_lists = lists.where(F.size("active_medications") > 0).select("patient_id", "active_medications")
-    return problem_lists, medication_lists
+    return lists.select(
+        "patient_id",
+        F.when(F.size("active_problems") > 0, F.col("active_problems")).alias("active_problems"),
+        F.when(F.size("active_medications") > 0, F.col("active_medications")).alias("active_medications"),
+    )
 
 
 def extract_clinical(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

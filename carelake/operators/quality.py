@@ -85,7 +85,7 @@ def claims_validation_report(raw_medical: DataFrame, raw_rx: DataFrame) -> DataF
 
 def duplicate_claim_rows(raw_medical: DataFrame, raw_rx: DataFrame) -> DataFrame:
     """Per source: exact repeated rows, line keys re-sent in several files, and those whose Paid changed."""
-    out = None
+    parts = []
     for source, raw, key in (("medical", raw_medical, ["ClaimID", "ClaimLine"]), ("rx", raw_rx, ["ClaimID"])):
         keyed = (
             raw.where(F.reduce(F.array(*[F.col(k).isNotNull() for k in key]), F.lit(True), lambda acc, x: acc & x))
@@ -98,15 +98,22 @@ def duplicate_claim_rows(raw_medical: DataFrame, raw_rx: DataFrame) -> DataFrame
                 F.count_if(F.col("files") > 1).alias("resent_keys"),
                 F.count_if((F.col("files") > 1) & (F.col("paid_values") > 1)).alias("changed_paid_keys"),
             )
-            .withColumn("source", F.lit(source))
+            .select(F.lit(source).alias("source"), F.lit(None).cast("bigint").alias("exact_repeat"), "resent_keys", "changed_paid_keys")
         )
-        part = exact_repeat_count(raw).withColumn("source", F.lit(source)).join(keyed, "source")
-        out = part if out is None else out.unionByName(part)
-    return out.select(
-        "source",
-        F.col("exact_repeat").alias("exact_repeats"),
-        F.col("resent_keys").cast("bigint"),
-        F.col("changed_paid_keys").cast("bigint"),
+        repeats = exact_repeat_count(raw).select(
+            F.lit(source).alias("source"),
+            "exact_repeat",
+            F.lit(None).cast("bigint").alias("resent_keys"),
+            F.lit(None).cast("bigint").alias("changed_paid_keys"),
+        )
+        parts += [keyed, repeats]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.groupBy("source").agg(
+        F.coalesce(F.max("exact_repeat"), F.lit(0)).cast("bigint").alias("exact_repeats"),
+        F.coalesce(F.max("resent_keys"), F.lit(0)).cast("bigint").alias("resent_keys"),
+        F.coalesce(F.max("changed_paid_keys"), F.lit(0)).cast("bigint").alias("changed_paid_keys"),
     )
 
 
