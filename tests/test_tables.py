@@ -89,3 +89,20 @@ def test_refresh_reports_failures_and_skips_dependants(spark, scratch_dir):
     assert report["bronze_rx_claims"] == ("success", 1)
     stopped = {r.table_name: r.status for r in jobs.refresh_all(spark, docs, medical, rx, names, stop_on_error=True)}
     assert stopped["bronze_rx_claims"] == "skipped" and stopped["silver_medications"] == "skipped"
+
+
+def test_refresh_twice_gives_the_same_tables(spark, data_root):
+    from carelake.plans import entrypoints as E
+
+    d = f"{data_root}/sf0.001"
+    tables = ["bronze_documents", "bronze_medical_claims", "bronze_rx_claims", "silver_medications", "silver_problems", "gold_patient_master"]
+
+    def snapshot():
+        return {t: sorted(map(str, spark.table(t).collect())) for t in tables}
+
+    first = {r.table_name: r.row_count for r in E.refresh_all(spark, d).collect()}
+    before = snapshot()
+    second = {r.table_name: r.row_count for r in E.refresh_all(spark, d).collect()}
+    assert first == second
+    assert snapshot() == before
+    assert {t: len(rows) for t, rows in before.items()} == first
