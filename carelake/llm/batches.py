@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Texts are handled in runs of about so many bytes, whatever the size of a row.
-RUN_BYTES = 24_000_000
+RUN_BYTES = 12_000_000
+#: Distinct words are spelled out in blocks, which bounds the arrays of their characters.
+BLOCK_WORDS = 30_000
 SPACE = 32
 
 
@@ -88,6 +90,11 @@ def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def blocks(words: list[str]) -> Iterator[list[str]]:
+    for start in range(0, len(words), BLOCK_WORDS):
+        yield words[start : start + BLOCK_WORDS]
+
+
 class Spelling:
     """Code points of distinct words in one array, each word between two spaces, for vectorised character n-grams."""
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
-from carelake.llm.batches import Spelling, add_columns, row_sums, split_words, stable_share, table
+from carelake.llm.batches import Spelling, add_columns, blocks, row_sums, split_words, stable_share, table
 
 UNDETERMINED = "und"
 NOT_LETTERS = r"[^\pL]+"
@@ -73,7 +73,7 @@ class LanguageModels:
         bounds, codes, words = split_words(pc.utf8_lower(texts), NOT_LETTERS)
         if not words:
             return np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        logs, lengths = self.word_scores(words)
+        logs, lengths = map(np.concatenate, zip(*map(self.word_scores, blocks(words))))
         characters = row_sums(lengths[codes], bounds)
         return -row_sums(logs[codes], bounds) / np.maximum(characters, 1)[:, None], characters
 

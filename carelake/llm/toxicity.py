@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from carelake.llm.batches import Spelling, add_columns, row_sums, split_words, stable_share, table
+from carelake.llm.batches import Spelling, add_columns, blocks, split_words, stable_share, table
 
 BETWEEN_WORDS = r"(?:[\s\pZ.,;:!?()\[\]\"|]|[^\pL\pN]{2,}|\b\pN+\b)+"
 BUCKETS = 1 << 17
@@ -66,13 +66,16 @@ class ToxicityModel:
     scale: float
     shift: float
 
+    def word_odds(self, words: list[str]) -> np.ndarray:
+        buckets, owner = subwords(words)
+        return np.bincount(owner, self.weights[buckets], len(words)) / np.bincount(owner, minlength=len(words))
+
     def worst_stretch(self, texts: pa.Array) -> np.ndarray:
         """The highest log-odds of any stretch of each text."""
         bounds, codes, words = split_words(pc.utf8_lower(texts), BETWEEN_WORDS)
         worst = np.full(len(texts), -np.inf)
         if words:
-            buckets, owner = subwords(words)
-            word = np.bincount(owner, self.weights[buckets], len(words)) / np.bincount(owner, minlength=len(words))
+            word = np.concatenate([self.word_odds(block) for block in blocks(words)])
             sums = np.concatenate([[0], np.cumsum(word[codes])])
             start, end, row = stretches(bounds)
             np.maximum.at(worst, row, (sums[end] - sums[start]) / (end - start) + self.bias)
