@@ -39,7 +39,7 @@ CUT = "\x1f"
 BEFORE_SPACE = r"([^\s\pZ\x0b\x1c-\x1f\x{85}])([ \n])"
 BLOCK_PIECES = 40_000
 #: Encoded pieces that a worker remembers for its next batches.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 FIELDS = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]
 
 ENCODE_SQL = """

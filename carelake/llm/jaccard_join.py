@@ -192,9 +192,12 @@ def _exact_links(length: int, percent: int):
         if not own_text.all():
             return tile(rows.filter(pa.array(own_text)))
         groups, found = Groups(len(ids)), []
+        below = int(pc.sum(rows["below"]).as_py())  # the band below has the smaller sets, so they come first
         for i in range(len(ids) - 1):
             stop = int(np.searchsorted(size, 100 * size[i] // percent, side="right"))
-            others = np.arange(i + 1, stop)
+            others = np.arange(max(i + 1, below), stop)
+            if not len(others):
+                continue
             root = groups.roots()
             others = others[root[others] != root[i]]
             others = others[_may_link(size[i], size[others], maps[i], maps[others], percent)]
@@ -230,13 +233,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9)
     placed = (
         chosen.join(families.withColumnRenamed("node", "set_id"), "set_id")
-        .withColumn("band", F.explode(F.array(band, band + 1)))
+        .withColumn("own_band", band)
+        .withColumn("band", F.explode(F.array(F.col("own_band"), F.col("own_band") + 1)))
         .checkpoint()
     )
-    weights = placed.groupBy("component", "band").agg(F.ceil(F.sum("size") / TILE_MEMBERS).alias("blocks"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    # a tile compares its own band with itself and with the band below, which has a tile for its own pairs
+    own = F.max((F.col("own_band") == F.col("band")).cast("int")).alias("own")
+    weights = (
+        placed.groupBy("component", "band")
+        .agg(F.ceil(F.sum("size") / TILE_MEMBERS).alias("blocks"), F.count(F.lit(1)).alias("members"), own)
+        .where("members > 1 and own = 1")
+    )
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(other, block).alias("low"), F.greatest(other, block).alias("high")))
-    tiled = placed.join(weights, ["component", "band"]).select("key", "set_id", "size", "component", "band", F.inline(pairs))
+    tiled = placed.join(weights, ["component", "band"]).select("key", "set_id", "size", "component", "band", (F.col("own_band") < F.col("band")).alias("below"), F.inline(pairs))
     exact = (
         source.join(tiled, "key")
         .groupBy("component", "band", "low", "high")

@@ -35,7 +35,7 @@ from carelake.session import new_work_dir
 END_ID = 2
 WHITE_SPACE = r"[ \t-\r]+"
 #: Encoded words that a worker remembers for its next batches.
-REMEMBERED = 600_000
+REMEMBERED = 1_200_000
 MANIFEST = "shard int, file string, width int, n_docs long, n_keyless long, n_tokens long"
 
 
@@ -49,8 +49,31 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, dtype=bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: those of plain letters by the model alone, those of any letters many at a time."""
+        kinds = {"plain": [], "letters": [], "other": []}
+        for word in words:
+            kinds["plain" if word.isascii() and word.isalpha() and word.islower() else "letters" if word.isalpha() else "other"].append(word)
+        model = self.tokenizer.model
+        for word in kinds["plain"]:
+            self.known[word] = np.array([token.id for token in model.tokenize(word)], dtype=self.dtype).tobytes()
+        for i in range(0, len(kinds["letters"]), 200):
+            block = kinds["letters"][i : i + 200]
+            ids = np.array(self.tokenizer.encode(" ".join(block), add_special_tokens=False).ids, dtype=self.dtype)
+            last = np.flatnonzero(self.ends[ids]) + 1
+            if len(last) == len(block):  # each word ended once, so the ends are the words' bounds
+                self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(block, [0, *last[:-1].tolist()], last.tolist()))
+            else:
+                kinds["other"] += block
+        for i in range(0, len(kinds["other"]), 10_000):
+            block = kinds["other"][i : i + 10_000]
+            for word, found in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, tokens of each text), the end id included."""
         if not pc.any(pc.match_substring_regex(texts, r"\pM")).as_py():
@@ -60,11 +83,7 @@ class WordEncoder:
         bounds, codes, words = split_words(texts, WHITE_SPACE)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for i in range(0, len(new), 10_000):
-            block = new[i : i + 10_000]
-            for word, found in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype=self.dtype).tobytes()
+        self._learn([word for word in words if word not in self.known])
         # the end id is one more "word" after the last of each text
         own = [self.known[word] for word in words] + [np.array([END_ID], dtype=self.dtype).tobytes()]
         places = np.insert(codes.astype(np.int64), bounds[1:], len(words))
