@@ -69,9 +69,12 @@ def add_columns(
     return source.mapInArrow(work, schema)
 
 
-def split_words(texts: pa.Array, between: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """(bounds, codes, words): the words of row i are ``words[codes[bounds[i]:bounds[i + 1]]]``, empty ones left out."""
-    lists = pc.split_pattern_regex(texts, between)
+def split_words(texts: pa.Array, between: str | None = None) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """(bounds, codes, words): the words of row i are ``words[codes[bounds[i]:bounds[i + 1]]]``, empty ones left out.
+
+    ``between`` is a pattern; without one, words end at ASCII white space.
+    """
+    lists = pc.split_pattern_regex(texts, between) if between else pc.ascii_split_whitespace(texts)
     flat = lists.flatten()
     filled = pc.binary_length(flat).to_numpy(zero_copy_only=False) > 0
     counts = np.concatenate([[0], np.cumsum(filled)])

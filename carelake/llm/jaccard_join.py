@@ -35,7 +35,6 @@ from carelake.llm.batches import add_columns, split_words, table
 from carelake.operators.components import connected_components
 from carelake.session import new_work_dir
 
-BETWEEN_WORDS = r"[ \t-\r]+"
 BITMAP_BYTES = 32
 #: N-grams that one tile of the exact step holds; larger families are cut into blocks, and each pair of blocks is a tile.
 TILE_MEMBERS = 1_000_000
@@ -49,7 +48,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(bounds, hashes): the distinct n-gram hashes of each text in ascending order."""
-    bounds, codes, words = split_words(pc.ascii_lower(texts), BETWEEN_WORDS)
+    bounds, codes, words = split_words(pc.ascii_lower(texts))
     if not words:
         return np.zeros(len(texts) + 1, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     word = pd.util.hash_array(np.array(words, dtype=object), categorize=False)[codes]

@@ -33,9 +33,8 @@ from carelake.llm.batches import runs, split_words, table
 from carelake.session import new_work_dir
 
 END_ID = 2
-WHITE_SPACE = r"[ \t-\r]+"
 #: Encoded words that a worker remembers for its next batches.
-REMEMBERED = 1_200_000
+REMEMBERED = 900_000
 MANIFEST = "shard int, file string, width int, n_docs long, n_keyless long, n_tokens long"
 
 
@@ -80,15 +79,17 @@ class WordEncoder:
             # The tokenizer lower-cases, and always cuts between a letter and another character.
             # Doing so here leaves fewer distinct words; accents written apart would join their letter first.
             texts = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([^\pL\s])", r"\1 \2")
-        bounds, codes, words = split_words(texts, WHITE_SPACE)
+        bounds, codes, words = split_words(texts)
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self._learn([word for word in words if word not in self.known])
         # the end id is one more "word" after the last of each text
         own = [self.known[word] for word in words] + [np.array([END_ID], dtype=self.dtype).tobytes()]
-        places = np.insert(codes.astype(np.int64), bounds[1:], len(words))
-        sizes = np.array([len(b) for b in own], dtype=np.int64)[places] // self.dtype.itemsize
-        ids = np.frombuffer(b"".join(pa.array(own, pa.binary()).take(pa.array(places)).to_pylist()), dtype=self.dtype)
+        places = np.insert(codes, bounds[1:], len(words))
+        sizes = np.array([len(b) for b in own], dtype=np.int32) // self.dtype.itemsize
+        bounds_of = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        spread = pa.ListArray.from_arrays(bounds_of, pa.array(np.frombuffer(b"".join(own), dtype=self.dtype))).take(pa.array(places))
+        ids, sizes = spread.values.to_numpy(), sizes[places]
         return ids, np.add.reduceat(sizes, bounds[:-1] + np.arange(len(texts)))
 
 
