@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from carelake.schemas import MONEY
 
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -58,17 +58,24 @@ def medication_projection(entry: Column) -> Column:
     )
 
 
+def _translations(observation: Column) -> Column:
+    """The translations of all of an observation's values; NULL when there are none."""
+    found = F.flatten(F.filter(F.transform(observation.value, lambda v: v.translation), lambda t: t.isNotNull()))
+    return F.when(F.size(found) > 0, found)
+
+
 def problem_projection(entry: Column) -> Column:
     """A section's ordered entries, each with its observations (reference + ordered translations)."""
     return F.transform(
         entry,
         lambda e: F.struct(
             F.transform(
-                e.act.entryRelationship,
-                lambda r: F.struct(
-                    r.observation.text.reference._value.alias("id"),
+                # a relationship without an observation still gives one, with nothing known of it
+                F.flatten(F.transform(e.act.entryRelationship, lambda r: F.coalesce(r.observation, F.array(F.lit(None))))),
+                lambda o: F.struct(
+                    o.text.reference._value.alias("id"),
                     F.transform(
-                        r.observation.value.translation,
+                        _translations(o),
                         lambda t: F.struct(
                             t._code.alias("code"),
                             t._codeSystem.alias("code_system"),
@@ -181,10 +188,10 @@ def entry_shape_report(docs: DataFrame, title: str = PROBLEMS) -> DataFrame:
     )
     per_observation = (
         entries.select(F.explode("e.act.entryRelationship").alias("r"))
-        .where(F.col("r.observation").isNotNull())
+        .select(F.explode("r.observation").alias("o"))
         .select(
             F.lit("translations_per_observation").alias("level"),
-            _size0(F.col("r.observation.value.translation")).alias("n"),
+            _size0(_translations(F.col("o"))).alias("n"),
         )
     )
     return (

@@ -3,9 +3,7 @@
 Two keys are linked when their normal forms (trimmed, lower-cased) are equal or
 when both carry the same claim id in one claim table.  Links are expressed as
 stars (every key of a group to the group's smallest key), never as all pairs of
-a group, and components are found by iterated minimum-label propagation over
-those edges.  Each round's labels are checkpointed to the shared checkpoint
-folder so the lineage stays short and a lost executor only costs one round.
+a group.
 """
 
 from __future__ import annotations
@@ -14,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import normal_key
-from carelake.session import ensure_checkpoint_dir
+from carelake.operators.components import connected_components
 
 
 def identity_edges(raw_medical: DataFrame, raw_rx: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges): distinct keys, and undirected star edges src -> dst."""
+    """(nodes, edges): distinct keys, and star edges (a, b) between them."""
     claim_keys = raw_medical.select(F.lit("medical").alias("source"), "ClaimID", F.col("MemberID").alias("key")).unionByName(
         raw_rx.select(F.lit("rx").alias("source"), "ClaimID", F.col("MemberID").alias("key"))
     ).where(F.col("key").isNotNull())
@@ -39,38 +37,14 @@ def identity_edges(raw_medical: DataFrame, raw_rx: DataFrame, documents: DataFra
     normal_hub = normal.groupBy("nk").agg(F.min("key").alias("hub"))
     normal_edges = normal.join(normal_hub, "nk").select(F.col("key").alias("src"), F.col("hub").alias("dst"))
     edges = claim_edges.unionByName(normal_edges).where(F.col("src") != F.col("dst")).distinct()
-    both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return nodes, both_ways
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """key, component (smallest key reachable), by minimum-label propagation until no label changes."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = nodes.select("key", F.col("key").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("key", "src"), "src").select(
-            F.col("dst").alias("key"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("key").agg(F.min("offer").alias("offer"))
-        updated = (
-            labels.join(best, "key", "left")
-            .select("key", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("key", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+    return nodes, edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
 
 
 def patient_identity_components(raw_medical: DataFrame, raw_rx: DataFrame, documents: DataFrame) -> DataFrame:
     """patient_key, component_id (smallest key of its component) and component size."""
     nodes, edges = identity_edges(raw_medical, raw_rx, documents)
-    labels = connected_components(nodes, edges)
+    found = connected_components(edges)
+    labels = nodes.join(found, nodes["key"] == found["node"], "left").select("key", F.coalesce("component", "key").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("key").alias("patient_key"), F.col("label").alias("component_id"), "size"

@@ -296,19 +296,18 @@ SELECT patient_id, MAX(drugs) AS max_drugs, MIN(window_end) FILTER (WHERE drugs
 """
 
 
-def rx_adherence_pdc(bronze_rx: DataFrame, adherent_at: float = 0.8, max_supply_days: int = 365) -> DataFrame:
+def rx_adherence_pdc(bronze_rx: DataFrame, adherent_at: float = 0.8) -> DataFrame:
     """Proportion of days covered (PDC) per patient and drug.
 
     Each fill covers ``FromDate .. FromDate + DaysSupply - 1`` (DaysSupply a
-    whole number of days, 1 to ``max_supply_days``; other fills are left out,
-    as are fills with a negative Paid).  Overlapping coverage counts once.  The
+    whole number of days, at least 1; other fills are left out, as are fills with a negative Paid).  Overlapping coverage counts once.  The
     period runs from the first fill to the last covered day; ``pdc`` is covered
     days over period days and ``adherent`` is ``pdc >= adherent_at``.
 
     Coverage intervals are merged with windows over one patient's distinct
     fill days of one drug, so no window ever holds raw rows of a busy member.
     """
-    supply = F.when(F.col("DaysSupply").rlike(r"^[0-9]{1,4}$"), F.col("DaysSupply").cast("int"))
+    supply = F.when(F.col("DaysSupply").rlike(r"^[0-9]+\z"), F.col("DaysSupply").try_cast("int"))
     fills = (
         _fills(bronze_rx, non_negative_paid=True)
         .select(
@@ -317,7 +316,7 @@ def rx_adherence_pdc(bronze_rx: DataFrame, adherent_at: float = 0.8, max_supply_
             F.col("FromDate").alias("start"),
             supply.alias("days"),
         )
-        .where(F.col("days").between(1, max_supply_days))
+        .where(F.col("days") >= 1)
         .groupBy("patient_id", "ndc11", "start")
         .agg(F.max(F.date_add("start", F.col("days") - 1)).alias("end"))
     )

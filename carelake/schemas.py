@@ -35,18 +35,20 @@ component STRUCT<structuredBody: STRUCT<component: ARRAY<STRUCT<section: STRUCT<
   entry: ARRAY<STRUCT<
     substanceAdministration: STRUCT<consumable: STRUCT<manufacturedProduct: STRUCT<
       manufacturedMaterial: STRUCT<code: {_CONCEPT}>>>>,
-    act: STRUCT<entryRelationship: ARRAY<STRUCT<observation: STRUCT<
+    act: STRUCT<entryRelationship: ARRAY<STRUCT<observation: ARRAY<STRUCT<
       text: STRUCT<reference: STRUCT<_value: STRING>>,
-      value: STRUCT<translation: ARRAY<{_CONCEPT}>>>>>>>>>>>>>,
+      value: ARRAY<STRUCT<translation: ARRAY<{_CONCEPT}>>>>>>>>>>>>>>>,
 _corrupt_record STRING
 """
 
 # Options for from_xml: keep text exactly (titles with trailing spaces stay distinct),
-# give element text its own field so a `value` attribute cannot collide with it.
+# give element text its own field so a `value` attribute cannot collide with it, and
+# read prefixed elements like plain ones.
 DOCUMENT_XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "valueTag": "_text",
+    "ignoreNamespace": "true",
     "ignoreSurroundingSpaces": "false",
 }
 

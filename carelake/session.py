@@ -2,9 +2,8 @@
 
 Jobs never invent machine-local folders.  Anything they must persist outside
 the catalog (stream checkpoints, load ledgers, staging output) goes under the
-shared folder the cluster names in ``spark.checkpoint.dir``; when a session
-sets none, the warehouse folder is used instead, which on a cluster is shared
-storage as well.
+shared folder the cluster names in ``spark.checkpoint.dir``.  Only a local
+session may leave it unset; it then uses its warehouse folder.
 """
 
 from __future__ import annotations
@@ -41,9 +40,11 @@ def _strip_slash(path: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for job state: ``spark.checkpoint.dir``, else the warehouse."""
+    """The shared folder for job state: ``spark.checkpoint.dir``, or the warehouse of a local session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_carelake_state"
     return _strip_slash(root)
 

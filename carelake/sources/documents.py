@@ -14,18 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.keys import patient_id_from_path
-from carelake.sources.partitioning import spread
 from carelake.schemas import DOCUMENT_XML_OPTIONS, DOCUMENT_XML_SCHEMA, RAW_DOCUMENT_FILES
 
 # A ClinicalDocument start tag, with or without a namespace prefix.
 DOCUMENT_START_TAG = r"<([A-Za-z_][A-Za-z0-9_.-]*:)?ClinicalDocument[\s/>]"
 
 
-def read_document_files(spark: SparkSession, path_glob: str) -> DataFrame:
+def read_document_files(spark: SparkSession, path_glob: str, partitions: int | None = None) -> DataFrame:
     """One row per file under ``path_glob``: path, UTF-8 content and modification time.
 
     Raises ``FileNotFoundError`` when nothing matches, so a wrong landing path
-    fails loudly instead of publishing an empty table.
+    fails loudly instead of publishing an empty table.  Bytes that are not UTF-8
+    become replacement characters, so one such file never stops a load.
+    ``partitions`` redistributes the files, for a few large ones on many cores.
     """
     try:
         files = spark.read.format("binaryFile").load(path_glob)
@@ -35,13 +36,13 @@ def read_document_files(spark: SparkSession, path_glob: str) -> DataFrame:
         raise
     landed = files.select(
         F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")).alias("path"),
-        F.decode(F.col("content"), "UTF-8").alias("content"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         F.col("modificationTime").alias("modified_at"),
     )
     empty = _empty_files(spark, path_glob)
     if empty:
         landed = landed.unionByName(spark.createDataFrame(empty, RAW_DOCUMENT_FILES))
-    return spread(landed)
+    return landed.repartition(partitions) if partitions else landed
 
 
 def _empty_files(spark: SparkSession, path_glob: str) -> list[tuple]:
@@ -65,6 +66,15 @@ def has_document_tag(content: Column | str) -> Column:
     return c.rlike(DOCUMENT_START_TAG)
 
 
+# What follows the end of the root element, which may only be white space, comments and processing instructions.
+AFTER_ROOT = r"(?s)</(?:[A-Za-z_][A-Za-z0-9_.-]*:)?ClinicalDocument\s*>(.*)"
+NOTHING_MORE = r"(?s)\A(?:\s|<!--.*?-->|<\?.*?\?>)*+\z"
+
+
+def _well_formed(doc: Column, content: Column) -> Column:
+    return doc._corrupt_record.isNull() & F.regexp_extract(content, AFTER_ROOT, 1).rlike(NOTHING_MORE)
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
     """Bronze document rows from ``(path, content, modified_at)`` rows.
 
@@ -80,7 +90,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     exactly once, never re-parsed inside a pushed-down filter.
     """
     doc = F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)
-    parsed = doc._corrupt_record.isNull()
+    parsed = _well_formed(doc, F.col("content"))
     fields = F.struct(
         parsed.alias("parsed"),
         F.length("content").alias("content_chars"),
@@ -100,7 +110,7 @@ def bad_documents(files: DataFrame) -> DataFrame:
     or ``malformed`` (the tag is there but the XML is not well-formed), tested
     in that order.
     """
-    malformed = F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)._corrupt_record.isNotNull()
+    malformed = ~_well_formed(F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS), F.col("content"))
     reason = (
         F.when(F.length("content") == 0, F.lit("empty"))
         .when(~has_document_tag("content"), F.lit("wrong_root"))

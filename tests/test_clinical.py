@@ -263,3 +263,23 @@ def test_read_document_files_fails_without_match(spark, scratch_dir):
 
     with pytest.raises(FileNotFoundError):
         read_document_files(spark, scratch_dir + "/nothing/*.xml").collect()
+
+
+# Documents made up for the test: repeated observations and values, prefixed elements, and text after the root.
+REPEATED = """<cda:ClinicalDocument xmlns:cda="urn:hl7-org:v3"><cda:component><cda:structuredBody><cda:component><cda:section>
+<cda:title>PROBLEMS</cda:title><cda:entry><cda:act><cda:entryRelationship>
+<cda:observation><cda:value><cda:translation displayName="One"/></cda:value><cda:value><cda:translation displayName="Two"/></cda:value></cda:observation>
+<cda:observation><cda:value><cda:translation displayName="Three"/></cda:value></cda:observation>
+</cda:entryRelationship></cda:act></cda:entry></cda:section></cda:component></cda:structuredBody></cda:component></cda:ClinicalDocument>"""
+
+
+def test_repeated_and_prefixed_elements_all_give_rows(spark):
+    from carelake.operators.clinical import extract_problems
+    from carelake.sources.documents import bad_documents, parse_documents
+
+    texts = [("a_1.xml", REPEATED), ("b_1.xml", REPEATED + "<!-- end -->\n"), ("c_1.xml", REPEATED + " more"), ("d_1.xml", REPEATED + REPEATED)]
+    files = spark.createDataFrame(texts, "path string, content string").selectExpr("*", "timestamp'2024-01-01' as modified_at")
+    docs = parse_documents(files)
+    assert sorted((r.patient_id, r.parsed) for r in docs.collect()) == [("a", True), ("b", True), ("c", False), ("d", False)]
+    assert sorted((r.patient_id, r.problem_name) for r in extract_problems(docs).collect()) == [(p, n) for p in "ab" for n in ("One", "Three", "Two")]
+    assert sorted((r.path, r.reason) for r in bad_documents(files).collect()) == [("c_1.xml", "malformed"), ("d_1.xml", "malformed")]
