@@ -75,13 +75,13 @@ def set_ids(bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return _mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def bitmaps(bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """One row of 64-bit words for each set, every member flipping one bit."""
-    words = BITMAP_BYTES // 8
+def bitmaps(bounds: np.ndarray, hashes: np.ndarray, size: int = BITMAP_BYTES) -> np.ndarray:
+    """One row of 64-bit words for each set, every member flipping one bit; ``size`` bytes, a power of two from 8 on."""
+    bits = 8 * size
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    bit = _mix(hashes) >> np.uint64(56)
-    flips = np.bincount(row * words * 64 + bit.astype(np.int64), minlength=(len(bounds) - 1) * words * 64) & 1
-    return np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(-1, words)
+    bit = (_mix(hashes) >> np.uint64(20)) & np.uint64(bits - 1)
+    flips = np.bincount(row * bits + bit.astype(np.int64), minlength=(len(bounds) - 1) * bits) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(-1, size // 8)
 
 
 def _describe(length: int, percent: int):
@@ -186,7 +186,9 @@ def _exact_links(length: int, percent: int):
     def tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("size")
         bounds, hashes = shingle_sets(rows["text"].combine_chunks(), length)
-        size, maps, ids = np.diff(bounds), bitmaps(bounds, hashes), set_ids(bounds, hashes)
+        # about four bits for each member, so that long texts are told apart as well as short ones
+        wide = max(BITMAP_BYTES, 1 << int(len(hashes) / max(len(rows), 1) / 2).bit_length())
+        size, maps, ids = np.diff(bounds), bitmaps(bounds, hashes, wide), set_ids(bounds, hashes)
         own_text = ids == rows["set_id"].to_numpy()  # a repeated key may bring another text
         if not own_text.all():
             return tile(rows.filter(pa.array(own_text)))
