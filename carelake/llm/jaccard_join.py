@@ -5,8 +5,10 @@ one of their first n-grams in a common order, and when their sizes are close.
 The join uses both:
 
 1. Each text becomes a set of n-gram hashes.  Equal sets are one set from here
-   on.  A set gets a bitmap in which each n-gram flips one bit.
-2. Tiles collect the sets that share one of those first n-grams, in order of
+   on.  A large set is dealt into parts by its members' hashes.  Of two similar sets at
+   least one pair of parts is as similar as the whole, so each part is searched
+   like a set.  It gets a bitmap in which each n-gram flips one bit.
+2. Tiles collect the parts that share one of their first n-grams, in order of
    size.  Two bitmaps differ in at most as many bits as the sets differ in
    members, so their bit count bounds the overlap from above and rules most pairs
    out.  A tile returns only links that join groups not joined yet, never all pairs.
@@ -29,16 +31,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from carelake.llm.batches import add_columns, split_words, table
 from carelake.operators.components import connected_components
 from carelake.session import new_work_dir
 
 BITMAP_BYTES = 32
+#: Bitmaps made at a time, which bounds the memory for their counts.
+BITMAP_ROWS = 10_000
 #: N-grams that one tile of the exact step holds; larger families are cut into blocks, and each pair of blocks is a tile.
 TILE_MEMBERS = 1_000_000
-FIELDS = [StructField("size", LongType()), StructField("set_id", LongType()), StructField("first", ArrayType(LongType())), StructField("bitmap", BinaryType())]
+#: Members of a part on average, at most; more would fill its bitmap and make all parts look alike.
+PART_MEMBERS = 256
+PART = StructType([StructField("size", LongType()), StructField("first", ArrayType(LongType())), StructField("bitmap", BinaryType())])
+FIELDS = [StructField("size", LongType()), StructField("set_id", LongType()), StructField("parts", ArrayType(PART))]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -78,14 +85,46 @@ def set_ids(bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def bitmaps(bounds: np.ndarray, hashes: np.ndarray, size: int = BITMAP_BYTES) -> np.ndarray:
     """One row of 64-bit words for each set, every member flipping one bit; ``size`` bytes, a power of two from 8 on."""
     bits = 8 * size
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    bit = (_mix(hashes) >> np.uint64(20)) & np.uint64(bits - 1)
-    flips = np.bincount(row * bits + bit.astype(np.int64), minlength=(len(bounds) - 1) * bits) & 1
-    return np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(-1, size // 8)
+    out = []
+    for start in range(0, len(bounds) - 1, BITMAP_ROWS):
+        own = bounds[start : start + BITMAP_ROWS + 1]
+        row = np.repeat(np.arange(len(own) - 1), np.diff(own))
+        bit = (_mix(hashes[own[0] : own[-1]]) >> np.uint64(20)) & np.uint64(bits - 1)
+        flips = np.bincount(row * bits + bit.astype(np.int64), minlength=(len(own) - 1) * bits) & 1
+        out.append(np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(-1, size // 8))
+    return np.concatenate(out) if out else np.zeros((0, size // 8), dtype=np.uint64)
+
+
+def part_counts(sizes: np.ndarray) -> np.ndarray:
+    """Into how many parts sets of these sizes are dealt: a power of two."""
+    return 1 << np.ceil(np.log2(np.maximum(sizes / PART_MEMBERS, 1))).astype(np.int64)
+
+
+def set_parts(bounds: np.ndarray, hashes: np.ndarray, rows: np.ndarray, counts: np.ndarray, percent: int) -> pa.Table:
+    """row, size, first and bitmap of each part that has members, when set ``rows[i]`` is dealt into ``counts[i]`` parts."""
+    sizes = np.diff(bounds)[rows]
+    owner = np.repeat(np.arange(len(rows)), sizes)
+    members = hashes[np.arange(len(owner)) + np.repeat(bounds[rows] - (np.cumsum(sizes) - sizes), sizes)]
+    before = np.cumsum(counts) - counts
+    part = before[owner] + (members & (counts[owner] - 1).astype(np.uint64)).astype(np.int64)
+    order = np.argsort(part, kind="stable")  # members stay in ascending order within a part
+    part, members = part[order], members[order]
+    filled, starts = np.unique(part, return_index=True)
+    ends = np.append(starts, len(part))
+    sizes = np.diff(ends)
+    # a similar part shares at least percent/100 of the members, so one of these
+    wanted = sizes - (percent * sizes + 99) // 100 + 1
+    offsets = np.concatenate([[0], np.cumsum(wanted)])
+    row = np.searchsorted(before, filled, side="right") - 1
+    # only parts of equally many are compared, so their number takes part in the key
+    keys = _mix(members[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], wanted)] + np.repeat(counts[row], wanted).astype(np.uint64))
+    first = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.view(np.int64)))
+    maps = pa.Array.from_buffers(pa.binary(BITMAP_BYTES), len(filled), [None, pa.py_buffer(bitmaps(ends, members).tobytes())])
+    return pa.table({"row": rows[row], "size": sizes, "first": first, "bitmap": maps.cast(pa.binary())})
 
 
 def _describe(length: int, percent: int):
-    """Size, identity, first members and bitmap of each text's set; the last two only once for equal sets of a task."""
+    """Size, identity and parts of each text's set; the parts only once for equal sets of a task."""
 
     def make():
         known: set[int] = set()
@@ -94,21 +133,19 @@ def _describe(length: int, percent: int):
             bounds, hashes = shingle_sets(texts, length)
             sizes = np.diff(bounds)
             ids = set_ids(bounds, hashes)
-            fresh = np.zeros(len(ids), dtype=bool)
-            for i in np.unique(ids, return_index=True)[1]:
-                if sizes[i] and int(ids[i]) not in known:
-                    known.add(int(ids[i]))
-                    fresh[i] = True
-            # a similar set shares at least percent/100 of the members, so one of these
-            wanted = np.where(fresh, sizes - (percent * sizes + 99) // 100 + 1, 0)
-            offsets = np.concatenate([[0], np.cumsum(wanted)])
-            at = np.arange(offsets[-1]) + np.repeat(bounds[:-1] - offsets[:-1], wanted)
-            maps = bitmaps(bounds, hashes).tobytes()
+            at = np.unique(ids, return_index=True)[1]
+            fresh = np.array([i for i in at.tolist() if sizes[i] and int(ids[i]) not in known], dtype=np.int64)
+            known.update(ids[fresh].tolist())
+            # a larger similar set may be dealt into more parts, so a smaller one offers both numbers
+            counts, more = part_counts(sizes[fresh]), part_counts(sizes[fresh] * 100 // percent)
+            both = counts != more
+            parts = set_parts(bounds, hashes, np.append(fresh, fresh[both]), np.append(counts, more[both]), percent).sort_by("row")
+            offsets = np.searchsorted(parts["row"].to_numpy(), np.arange(len(texts) + 1))
+            columns = [parts[f.name].combine_chunks() for f in PART]
             return [
                 pa.array(sizes.astype(np.int64)),
                 pa.array(ids, mask=sizes == 0),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[at].view(np.int64))),
-                pa.array([maps[i * BITMAP_BYTES : (i + 1) * BITMAP_BYTES] if f else None for i, f in enumerate(fresh)], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, names=PART.names)),
             ]
 
         return describe
@@ -218,15 +255,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """``key``, n_shingles and component_id (smallest key of the group) of each row of ``docs``.
 
     Rows are linked when their sets of ``length``-word n-grams have a Jaccard
-    similarity of at least ``percent`` / 100.
+    similarity of at least ``percent`` / 100, which must be 50 or more.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     folder = new_work_dir(spark, "jaccard_join")
     add_columns(source, "text", FIELDS, _describe(length, percent), keep=["key"]).write.parquet(folder)
     sets = spark.read.parquet(folder)
-    # each set once for each of its first members, ordered by size within a member's tile
-    members = sets.where("bitmap is not null").select(F.explode("first").alias("key"), "size", "set_id", "bitmap")
+    # each part once for each of its first members, ordered by size within a member's tile
+    members = sets.select("set_id", F.inline("parts")).select(F.explode("first").alias("key"), "size", "set_id", "bitmap")
     tiles = members.repartition("key").sortWithinPartitions("key", "size", "set_id")
     families = connected_components(tiles.mapInArrow(_candidate_links(percent), "a long, b long"))
     # one text stands for all copies of a set

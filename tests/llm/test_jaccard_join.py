@@ -21,15 +21,15 @@ def brute_force(rows, length, percent):
     return sorted((rows[i][0], len(sets[i]), least[group[i]]) for i in range(len(rows)))
 
 
-def made_up(seed):
+def made_up(seed, longest=200):
     rng = random.Random(seed)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(3))
     rows = []
     for family in range(12):
-        words = [word() for _ in range(rng.randint(3, 200))]
+        words = [word() for _ in range(rng.randint(3, longest))]
         for _ in range(8):
             own = list(words)
-            for _ in range(rng.randint(0, 4)):
+            for _ in range(rng.randint(0, 4 * longest // 200)):
                 own[rng.randrange(len(own))] = word()
             rows.append(" ".join(own))
     rows += ["", None, "one", "ONE", "one two", "  ", "one"]
@@ -51,6 +51,12 @@ def test_large_families_are_cut_into_blocks(documents, monkeypatch):
     assert got == brute_force(rows, 3, 90)
 
 
+def test_large_sets_are_compared_by_parts(documents):
+    rows = made_up(3, longest=2500)
+    got = sorted(tuple(r) for r in jaccard_join.similar_groups(documents([(i, t, "en") for i, t in rows])).collect())
+    assert got == brute_force(rows, 3, 90)
+
+
 def test_empty_table_and_missing_keys(documents):
     assert jaccard_join.similar_groups(documents([])).count() == 0
     rows = jaccard_join.similar_groups(documents([(None, "a b c d", "en"), (7, "a b c d", "en"), (None, None, "en")])).collect()
