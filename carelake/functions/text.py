@@ -34,6 +34,7 @@ def row_digest(columns: list[str]) -> Column:
     """SHA-256 of a row's values (field names included, so NULL and empty text differ).
 
     Grouping by the digest instead of by every column moves 32 bytes per row
-    through a shuffle instead of the whole row.
+    through a shuffle instead of the whole row.  Timestamps count to the microsecond.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), exact), 256)

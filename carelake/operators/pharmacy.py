@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.ndc import normalize_ndc
-from carelake.functions.text import label_form
+from carelake.functions.text import label_form, strip_ws
 from carelake.operators.claims import money_sum
 from carelake.schemas import MONEY
 
@@ -168,8 +168,8 @@ def drug_name_per_ndc(raw_rx: DataFrame) -> DataFrame:
     """One display name per drug code: the most frequent case-insensitive label form."""
     labelled = with_ndc11(raw_rx).where(F.col("ndc11").isNotNull() & F.col("DrugName").isNotNull())
     groups = (
-        labelled.select("ndc11", label_form("DrugName").alias("name"))
-        .groupBy("ndc11", F.lower("name").alias("name_key"))
+        labelled.select("ndc11", F.lower(label_form("DrugName")).alias("name_key"), strip_ws("DrugName").alias("name"))
+        .groupBy("ndc11", "name_key")
         .agg(F.count(F.lit(1)).alias("rows"), F.min("name").alias("shown"))
     )
     return groups.groupBy("ndc11").agg(

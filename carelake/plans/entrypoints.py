@@ -311,11 +311,15 @@ def diagnosis_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_medical_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.merge_medical_lines(None, inputs.bronze_medical(spark, data_dir))
+    """Rebuild the table that holds the latest version of every medical claim line."""
+    jobs.merge_claims(inputs.bronze_medical(spark, data_dir), MEDICAL, NAMES.current_medical_claims, rebuild=True)
+    return spark.table(NAMES.current_medical_claims)
 
 
 def merge_rx_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.merge_rx_claims(None, inputs.bronze_rx(spark, data_dir))
+    """Rebuild the table that holds the latest version of every pharmacy claim."""
+    jobs.merge_claims(inputs.bronze_rx(spark, data_dir), RX, NAMES.current_rx_claims, rebuild=True)
+    return spark.table(NAMES.current_rx_claims)
 
 
 def net_claim_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

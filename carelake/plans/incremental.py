@@ -16,8 +16,8 @@ from carelake.operators.clinical import extract_medications, extract_problems
 from carelake.operators.profile import PROFILE_COLUMNS, patient_profile
 from carelake.plans.jobs import StageLedger
 from carelake.sources.claims import MEDICAL, RX, bronze_claims
-from carelake.sources.documents import parse_documents
-from carelake.sources.tables import _hadoop_fs, replace_table, table_exists
+from carelake.sources.documents import has_document_tag, parse_documents
+from carelake.sources.tables import _hadoop_fs, replace_table, save_table, table_exists
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -30,16 +30,15 @@ def ingest_new_documents(spark: SparkSession, files: DataFrame, table: str) -> i
 
     The table's own ``path`` column is the record of what was loaded, and an
     append commits atomically, so a stopped run is resumed by running again;
-    with nothing new the table is left untouched.
+    with nothing new the table is left untouched.  Only new files are parsed.
     """
-    docs = parse_documents(files)
-    if table_exists(spark, table):
-        docs = docs.join(spark.table(table).select("path"), "path", "left_anti")
-    docs = docs.dropDuplicates(["path"])
     if not table_exists(spark, table):
-        return replace_table(docs, table, allow_empty=True).rows_written
-    from carelake.sources.tables import save_table
-
+        return replace_table(parse_documents(files).dropDuplicates(["path"]), table, allow_empty=True).rows_written
+    # paths alone are compared with the table, so the texts of known files are not shuffled
+    new = files.where(has_document_tag("content")).select("path").join(spark.table(table).select("path"), "path", "left_anti")
+    if new.isEmpty():
+        return 0
+    docs = parse_documents(files.join(new, "path", "left_semi")).dropDuplicates(["path"])
     return save_table(docs.select(*spark.table(table).columns), table, "append", allow_empty=True).rows_written
 
 

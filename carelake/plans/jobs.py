@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.clinical import extract_medications, extract_problems
+from carelake.operators.merge import merge_medical_lines, merge_rx_claims
 from carelake.operators.profile import PROFILE_COLUMNS, patient_profile
 from carelake.sources.claims import MEDICAL, RX, bronze_columns, quarantine_columns, with_validation
 from carelake.sources.documents import bad_documents, parse_documents
@@ -24,6 +25,7 @@ from carelake.sources.tables import (
     replace_table,
     replace_tables_split,
     save_table,
+    table_exists,
 )
 
 
@@ -38,6 +40,8 @@ class TableNames:
     silver_medications: str = "silver_medications"
     silver_problems: str = "silver_problems"
     gold_patient_master: str = "gold_patient_master"
+    current_medical_claims: str = "current_medical_claims"
+    current_rx_claims: str = "current_rx_claims"
 
 
 @dataclass
@@ -133,6 +137,18 @@ def ingest_all(
     ]
 
 
+def merge_claims(arriving: DataFrame, kind: str, table: str, rebuild: bool = False, fmt: str = "parquet") -> int:
+    """Upsert validated claim rows into the current-state table; returns the rows it then holds.
+
+    Files may arrive one by one, together or twice: the table ends up the same.
+    ``rebuild`` starts from ``arriving`` alone instead of the table's rows.
+    """
+    spark = arriving.sparkSession
+    current = None if rebuild or not table_exists(spark, table) else spark.table(table)
+    merge = merge_medical_lines if kind == MEDICAL else merge_rx_claims
+    return replace_table(merge(current, arriving), table, fmt, allow_empty=True).rows_written
+
+
 def publish_medications(
     spark: SparkSession,
     source_table: str = "bronze_documents",

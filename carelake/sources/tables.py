@@ -77,16 +77,29 @@ def _remove_own_output(spark: SparkSession, location: str) -> None:
         fs.delete(path, True)
 
 
+def table_format(spark: SparkSession, name: str) -> str:
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
+    return next((r["data_type"].lower() for r in facts if r["col_name"] == "Provider"), "")
+
+
 def point_table(spark: SparkSession, name: str, location: str, schema: StructType, fmt: str = "parquet") -> None:
-    """Make ``name`` read ``location``: one metadata update when the table exists."""
-    if table_exists(spark, name):
-        current = spark.table(name).schema
-        if [f.name for f in current.fields] == [f.name for f in schema.fields]:
-            spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {quote_name(name)}")
-    spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+    """Make ``name`` read ``location``: one metadata update when the table exists with the same columns and format.
+
+    Otherwise a table with the new columns is made beside the old one first, and
+    then takes its name, so a stop in between loses no rows.
+    """
+    if not table_exists(spark, name):
+        spark.catalog.createTable(name, path=location, source=fmt, schema=schema)
+        return
+    columns = lambda s: [(f.name, f.dataType.simpleString()) for f in s.fields]
+    if columns(spark.table(name).schema) == columns(schema) and table_format(spark, name) == fmt.lower():
+        spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+        return
+    successor = f"{name.replace('`', '')}_{uuid.uuid4().hex[:12]}"
+    spark.catalog.createTable(successor, path=location, source=fmt, schema=schema)
+    spark.sql(f"DROP TABLE {quote_name(name)}")
+    spark.sql(f"ALTER TABLE {quote_name(successor)} RENAME TO {quote_name(name)}")
 
 
 def _count_observed(df: DataFrame) -> tuple[DataFrame, Observation]:

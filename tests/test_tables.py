@@ -3,7 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.plans import jobs
+from carelake.functions.text import row_digest
+from carelake.plans import inputs, jobs
+from carelake.plans.incremental import ingest_new_documents
+from carelake.sources.claims import MEDICAL, RX
 from carelake.sources.tables import EmptyResultError, TableExistsError, replace_table, save_table
 
 
@@ -106,3 +109,43 @@ def test_refresh_twice_gives_the_same_tables(spark, data_root):
     assert first == second
     assert snapshot() == before
     assert {t: len(rows) for t, rows in before.items()} == first
+
+
+def test_overwrite_with_other_types_or_format(spark):
+    spark.sql("DROP TABLE IF EXISTS retyped")
+    save_table(spark.createDataFrame([(1, "a")], "k int, v string"), "retyped")
+    save_table(spark.createDataFrame([("x", "b")], "k string, v string"), "retyped")
+    assert _rows(spark, "retyped") == [("x", "b")]
+    save_table(spark.createDataFrame([("y", "c")], "k string, v string"), "retyped", fmt="orc")
+    assert _rows(spark, "retyped") == [("y", "c")]
+
+
+def test_merging_claims_in_any_grouping_gives_equal_tables(spark, data_root):
+    for kind, read in ((MEDICAL, inputs.bronze_medical), (RX, inputs.bronze_rx)):
+        rows = read(spark, f"{data_root}/sf0.001")
+        part = F.pmod(F.xxhash64("source_file"), F.lit(2))
+        spark.sql("DROP TABLE IF EXISTS merged_by_file")
+        for own in (1, 0, 1):
+            jobs.merge_claims(rows.where(part == own), kind, "merged_by_file")
+        jobs.merge_claims(rows, kind, "merged_at_once", rebuild=True)
+        one, other = spark.table("merged_by_file"), spark.table("merged_at_once")
+        assert one.count() == other.count() > 0
+        assert one.exceptAll(other).isEmpty()
+
+
+def test_no_new_documents_leave_the_table_untouched(spark):
+    spark.sql("DROP TABLE IF EXISTS idle_documents")
+    # made up for the test
+    files = spark.createDataFrame(
+        [("in/p1_a.xml", "<ClinicalDocument/>", None), ("in/p2_b.xml", "<Other/>", None), ("in/p3_c.xml", None, None)],
+        "path string, content string, modified_at timestamp",
+    )
+    assert ingest_new_documents(spark, files, "idle_documents") == 1
+    before = spark.table("idle_documents").inputFiles()
+    assert ingest_new_documents(spark, files, "idle_documents") == 0
+    assert spark.table("idle_documents").inputFiles() == before
+
+
+def test_rows_a_microsecond_apart_are_not_repeats(spark):
+    rows = spark.sql("SELECT timestamp'2025-01-01 00:00:00.000001' AS t UNION ALL SELECT timestamp'2025-01-01 00:00:00.000002'")
+    assert rows.select(row_digest(["t"])).distinct().count() == 2
