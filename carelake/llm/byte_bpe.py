@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import tempfile
+import uuid
 from dataclasses import dataclass
 
 import duckdb
@@ -102,6 +103,7 @@ class Coder:
         self.single = np.array([rank[bytes([i])] for i in range(256)], dtype=np.int32)
         self.spaced = np.array([token[:1] == b" " for token in ranks.tokens])
         self.known: dict[str, bytes] = {}
+        self.run = ""
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "350MB", "temp_directory": tempfile.gettempdir()})
         self._fill("merges", pa.table({"pair": [m[0] for m in merges], "ranked": [m[1] for m in merges]}))
         self._fill("vocabulary", pa.table({"token": pa.array(range(len(rank)), pa.int32()), "bytes": [t.hex() for t in ranks.tokens]}))
@@ -179,21 +181,25 @@ class Coder:
 _coders: dict[int, Coder] = {}
 
 
-def _coder(ranks: Ranks) -> Coder:
-    """One coder for each worker process and vocabulary, kept for later tasks."""
+def _coder(ranks: Ranks, run: str) -> Coder:
+    """One coder for each worker process and vocabulary, kept for later tasks; its pieces are forgotten when another run begins."""
     name = hash(tuple(ranks.tokens))
     if name not in _coders:
         _coders.clear()
         _coders[name] = Coder(ranks)
-    return _coders[name]
+    coder = _coders[name]
+    if coder.run != run:
+        coder.known.clear()
+        coder.run = run
+    return coder
 
 
 def round_trip(docs: DataFrame, ranks: Ranks, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids``, the tokens of each whole text, and ``decoded``, the bytes those ids stand for."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, run = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def make():
-        coder = _coder(shared.value)
+        coder = _coder(shared.value, run)
 
         def both(texts: pa.Array) -> list[pa.Array]:
             ids = coder.encode(texts)

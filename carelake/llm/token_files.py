@@ -51,6 +51,7 @@ class WordEncoder:
         self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, dtype=bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.run = ""
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words: those of plain letters by the model alone, those of any letters many at a time."""
@@ -96,25 +97,29 @@ class WordEncoder:
 _encoders: dict[int, WordEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder for each worker process, kept for later tasks."""
+def _encoder(tokenizer_json: str, run: str) -> WordEncoder:
+    """One encoder for each worker process, kept for later tasks; its words are forgotten when another run begins."""
     name = hash(tokenizer_json)
     if name not in _encoders:
         _encoders.clear()
         _encoders[name] = WordEncoder(tokenizer_json)
-    return _encoders[name]
+    encoder = _encoders[name]
+    if encoder.run != run:
+        encoder.known.clear()
+        encoder.run = run
+    return encoder
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Write the shards and return the manifest as read back: shard, file, width, n_docs, n_keyless, n_tokens."""
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared, run = spark.sparkContext.broadcast(tokenizer_json), uuid.uuid4().hex
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     order = [F.col("key").asc_nulls_first(), F.xxhash64("text").asc()]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(shared.value, run)
         store, base = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
         store.create_dir(base, recursive=True)
         name = uuid.uuid4().hex
