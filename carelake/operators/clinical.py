@@ -268,3 +268,45 @@ def clinical_lists(docs: DataFrame, medications_title: str = MEDICATIONS, proble
 def extract_clinical(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(problems, medications) rows of the same documents."""
     return extract_problems(docs), extract_medications(docs)
+
+
+def extract_observations(docs: DataFrame) -> DataFrame:
+    """Each distinct observation that stands directly under a section's entry, whatever the section's title.
+
+    Allergies and vital signs are recorded this way.  An observation with
+    several values gives one row each; one without gives a row with NULL value and unit.
+    """
+    return (
+        docs.where("parsed")
+        .select("patient_id", "document_date", F.explode("sections").alias("s"))
+        .select("patient_id", "document_date", F.col("s.title").alias("section_title"), F.explode("s.entry").alias("e"))
+        .select("patient_id", "document_date", "section_title", F.explode("e.observation").alias("o"))
+        .select("patient_id", "document_date", "section_title", F.col("o.code._code").alias("code"), F.explode_outer("o.value").alias("v"))
+        .select("patient_id", "document_date", "section_title", "code", F.col("v._value").alias("value"), F.col("v._unit").alias("unit"))
+        .distinct()
+    )
+
+
+def current_clinical_lists(docs: DataFrame) -> DataFrame:
+    """Per patient, the distinct problems and medications marked active in the documents of the latest date."""
+
+    def names(title: str, status, of) -> Column:
+        entries = F.flatten(F.transform(F.filter("sections", lambda s: s.title == title), lambda s: _or_empty(s.entry)))
+        active = F.filter(entries, lambda e: status(e) == "active")
+        return F.array_compact(_or_empty(of(active))).cast("array<string>")
+
+    def together(column: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
+
+    problems = names(PROBLEMS, lambda e: e.act.statusCode._code, lambda entries: _problem_names(problem_projection(entries)))
+    medications = names(
+        MEDICATIONS,
+        lambda e: e.substanceAdministration.statusCode._code,
+        lambda entries: F.transform(medication_projection(entries), lambda m: m.medication_name),
+    )
+    dated = docs.where("parsed AND document_date IS NOT NULL").select(
+        "patient_id", "document_date", problems.alias("active_problems"), medications.alias("active_medications")
+    )
+    by_day = dated.groupBy("patient_id", "document_date").agg(together("active_problems"), together("active_medications"))
+    latest = F.max_by(F.struct("active_problems", "active_medications"), "document_date").alias("lists")
+    return by_day.groupBy("patient_id").agg(F.max("document_date").alias("as_of"), latest).select("patient_id", "as_of", "lists.*")

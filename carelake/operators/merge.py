@@ -9,9 +9,11 @@ partially computed on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.sources.claims import BRONZE_MEDICAL_CLAIMS_SQL
+
 MEDICAL_LINE_KEY = ["ClaimID", "ClaimLine"]
 RX_CLAIM_KEY = ["ClaimID"]
 MEDICAL_CURRENT_COLUMNS = [
@@ -48,6 +50,34 @@ def merge_rx_claims(current: DataFrame | None, arriving: DataFrame) -> DataFrame
     return merged.select(*RX_CURRENT_COLUMNS)
 
 
+def merge_medical_moments(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """Upsert arriving bronze medical rows into the line versions of every arrival time, also unchanged ones.
+
+    Files that arrive late or in another order can only be placed when no version is left out here.
+    """
+    rows = arriving.select(*MEDICAL_CURRENT_COLUMNS)
+    if current is not None:
+        rows = current.select(*MEDICAL_CURRENT_COLUMNS).unionByName(rows)
+    return latest_versions(rows, [*MEDICAL_LINE_KEY, "received_at"], ["source_file"]).select(*MEDICAL_CURRENT_COLUMNS)
+
+
+def claim_line_history(moments: DataFrame) -> DataFrame:
+    """Each version of a claim line that changed a value, with the time span in which it held."""
+    in_time = Window.partitionBy(*MEDICAL_LINE_KEY).orderBy("received_at")
+    values = F.struct("MemberID", "FromDate", "ProviderID", "Allowed", "Paid")
+    return (
+        moments.withColumn("before", F.lag(values).over(in_time))
+        .where(F.col("before").isNull() | ~values.eqNullSafe(F.col("before")))
+        .select(
+            *MEDICAL_LINE_KEY,
+            F.row_number().over(in_time).alias("version"),
+            F.col("received_at").alias("valid_from"),
+            F.lead("received_at").over(in_time).alias("valid_to"),
+            "MemberID", "FromDate", "ProviderID", "Allowed", "Paid",
+        )
+    )
+
+
 # Expected-result SQL (DuckDB) for the current-state tables, over the raw tables.
 def _current_sql(kind: str) -> str:
     from carelake.sources.claims import BRONZE_MEDICAL_CLAIMS_SQL, BRONZE_RX_CLAIMS_SQL
@@ -70,3 +100,19 @@ SELECT ClaimID, MemberID, FromDate, NDC, Allowed, Paid, source_file, received_at
 
 MERGE_MEDICAL_CLAIMS_SQL = _current_sql("medical")
 MERGE_RX_CLAIMS_SQL = _current_sql("rx")
+
+CLAIM_LINE_HISTORY_SQL = """WITH moments AS (
+  SELECT *, row_number() OVER (PARTITION BY ClaimID, ClaimLine, received_at ORDER BY source_file DESC,
+    MemberID DESC NULLS LAST, FromDate DESC NULLS LAST, ProviderID DESC NULLS LAST, Allowed DESC NULLS LAST,
+    Paid DESC NULLS LAST) AS rn
+  FROM (BRONZE) WHERE ClaimID IS NOT NULL AND ClaimLine IS NOT NULL),
+told AS (
+  SELECT *, lag(v) OVER w AS before FROM (
+    SELECT *, concat_ws('|', coalesce('=' || MemberID, ''), coalesce('=' || FromDate, ''), coalesce('=' || ProviderID, ''),
+      coalesce('=' || Allowed, ''), coalesce('=' || Paid, '')) AS v FROM moments WHERE rn = 1)
+  WINDOW w AS (PARTITION BY ClaimID, ClaimLine ORDER BY received_at))
+SELECT ClaimID, ClaimLine, row_number() OVER w AS version, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+       MemberID, FromDate, ProviderID, Allowed, Paid
+FROM told WHERE before IS DISTINCT FROM v
+WINDOW w AS (PARTITION BY ClaimID, ClaimLine ORDER BY received_at)
+""".replace("BRONZE", BRONZE_MEDICAL_CLAIMS_SQL)

@@ -9,17 +9,19 @@ read back from the table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import clinical as _clinical
-from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, quality, sketches, trends
+from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, quality, reserves, sketches, trends
 from carelake.operators.claims import medical_claims_summary as _medical_claims_summary
 from carelake.operators.claims import rx_claims_summary as _rx_claims_summary
 from carelake.operators.profile import PROFILE_COLUMNS
 from carelake.operators.profile import patient_profile as _patient_profile
-from carelake.operators.profile import patient_profile_from_documents, patient_profile_from_summaries
+from carelake.operators.profile import patient_profile_from_documents, patient_profile_from_summaries, profile_by_normal_key, profile_changes
 from carelake.plans import inputs, jobs
 from carelake.schemas import MEDICATION_COLUMNS
-from carelake.sources.claims import MEDICAL, RX, bronze_columns
+from carelake.session import ensure_checkpoint_dir
+from carelake.sources.claims import MEDICAL, RX, bronze_claims, bronze_columns
 
 NAMES = jobs.TableNames()
 
@@ -387,3 +389,66 @@ def profile_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def rx_adherence_pdc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proportion of days covered by fills, per patient and drug."""
     return pharmacy.rx_adherence_pdc(inputs.bronze_rx(spark, data_dir))
+
+
+# ---- history, change and reserves ------------------------------------------------------------
+
+
+def claim_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the table of all medical claim-line versions with the time spans in which they held."""
+    jobs.merge_claim_history(
+        inputs.bronze_medical(spark, data_dir), NAMES.medical_line_moments, NAMES.medical_line_history, rebuild=True
+    )
+    return spark.table(NAMES.medical_line_history)
+
+
+def estimate_outstanding_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reserves.estimate_outstanding_claims(inputs.bronze_medical(spark, data_dir))
+
+
+def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed documents kept in the shared folder, for reports that use them more than once."""
+    ensure_checkpoint_dir(spark)
+    return inputs.bronze_documents(spark, data_dir).select("patient_id", "path", "parsed", "modified_at", "sections").checkpoint()
+
+
+def member_profile_by_normal_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_by_normal_key(
+        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), _stored_documents(spark, data_dir)
+    )
+
+
+def profile_change_feed(spark: SparkSession, data_dir: str, since: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Patients whose profile changed through the claims and files that arrived from ``since`` on."""
+    medical, rx = inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir)
+    docs, cut = _stored_documents(spark, data_dir), F.lit(since).cast("timestamp")
+
+    def earlier(rows: DataFrame, kind: str) -> DataFrame:
+        return bronze_claims(rows.where(F.col("received_at") < cut), kind)
+
+    old = patient_profile_from_documents(earlier(medical, MEDICAL), earlier(rx, RX), docs.where(F.col("modified_at") < cut))
+    return profile_changes(old, patient_profile_from_documents(bronze_claims(medical, MEDICAL), bronze_claims(rx, RX), docs))
+
+
+# ---- more from the documents -----------------------------------------------------------------
+
+
+def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze documents (rebuilt from the data folder) -> silver observations table."""
+    _ensure_bronze_documents(spark, data_dir)
+    jobs.publish_observations(spark, NAMES.bronze_documents, NAMES.silver_observations, allow_empty=True)
+    return spark.table(NAMES.silver_observations)
+
+
+def current_clinical_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clinical.current_clinical_lists(inputs.bronze_documents(spark, data_dir))
+
+
+def medication_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.medication_reconciliation(inputs.medications(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def claims_without_documents_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.claims_without_documents_normalised(
+        inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+    )

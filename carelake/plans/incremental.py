@@ -123,7 +123,7 @@ class ProfileUpserter:
             return "already applied"
         med = bronze_claims(medical, MEDICAL)
         rxb = bronze_claims(rx, RX)
-        docs = parse_documents(files)
+        docs = parse_documents(files).drop("content")
         self._store("medical", med, "MemberID", batch_id)
         self._store("rx", rxb, "MemberID", batch_id)
         self._store("documents", docs, "patient_id", batch_id)

@@ -14,11 +14,20 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.clinical import extract_medications, extract_problems
-from carelake.operators.merge import merge_medical_lines, merge_rx_claims
+from carelake.operators.clinical import extract_medications, extract_observations, extract_problems
+from carelake.operators.merge import claim_line_history, merge_medical_lines, merge_medical_moments, merge_rx_claims
 from carelake.operators.profile import PROFILE_COLUMNS, patient_profile
-from carelake.sources.claims import MEDICAL, RX, bronze_columns, quarantine_columns, with_validation
-from carelake.sources.documents import bad_documents, parse_documents
+from carelake.sources.claims import (
+    MALFORMED,
+    MEDICAL,
+    RX,
+    bronze_columns,
+    further_columns,
+    quarantine_columns,
+    read_claims_csv,
+    with_validation,
+)
+from carelake.sources.documents import bad_documents, parse_documents, read_document_files
 from carelake.sources.tables import (
     EmptyResultError,
     SplitTarget,
@@ -42,6 +51,9 @@ class TableNames:
     gold_patient_master: str = "gold_patient_master"
     current_medical_claims: str = "current_medical_claims"
     current_rx_claims: str = "current_rx_claims"
+    medical_line_moments: str = "medical_line_moments"
+    medical_line_history: str = "medical_line_history"
+    silver_observations: str = "silver_observations"
 
 
 @dataclass
@@ -90,12 +102,14 @@ def ingest_claims(
 ) -> LoadOutcome:
     """Validate claim rows and publish bronze and quarantine tables from one pass over the input."""
     validated = with_validation(raw, kind)
+    further = further_columns(raw, kind)
+    malformed = [c for c in raw.columns if c == MALFORMED]
     counts = replace_tables_split(
         validated,
         "status",
         [
-            SplitTarget("ok", table, bronze_columns(kind), must_not_be_empty=True),
-            SplitTarget("rejected", quarantine_table, quarantine_columns(kind), must_not_be_empty=False),
+            SplitTarget("ok", table, bronze_columns(kind) + further, must_not_be_empty=True),
+            SplitTarget("rejected", quarantine_table, quarantine_columns(kind) + further + malformed, must_not_be_empty=False),
         ],
         fmt,
     )
@@ -149,6 +163,31 @@ def merge_claims(arriving: DataFrame, kind: str, table: str, rebuild: bool = Fal
     return replace_table(merge(current, arriving), table, fmt, allow_empty=True).rows_written
 
 
+def merge_claim_history(
+    arriving: DataFrame, moments_table: str, history_table: str, rebuild: bool = False, fmt: str = "parquet"
+) -> int:
+    """Add validated medical claim rows to the claim-line history; returns the versions it then holds.
+
+    ``moments_table`` keeps what each file said, so files may arrive one by one,
+    together, twice or out of order: the history ends up the same.
+    """
+    spark = arriving.sparkSession
+    current = None if rebuild or not table_exists(spark, moments_table) else spark.table(moments_table)
+    replace_table(merge_medical_moments(current, arriving), moments_table, fmt, allow_empty=True)
+    return replace_table(claim_line_history(spark.table(moments_table)), history_table, fmt, allow_empty=True).rows_written
+
+
+def publish_observations(
+    spark: SparkSession,
+    source_table: str = "bronze_documents",
+    target_table: str = "silver_observations",
+    allow_empty: bool = False,
+    fmt: str = "parquet",
+) -> int:
+    """Build the silver observations table from the bronze document table; returns rows written."""
+    return replace_table(extract_observations(spark.table(source_table)), target_table, fmt, allow_empty).rows_written
+
+
 def publish_medications(
     spark: SparkSession,
     source_table: str = "bronze_documents",
@@ -360,6 +399,26 @@ def refresh_all(
     return [reports[k] for k, _, _ in STAGES]
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    documents_path: str,
+    medical_path: str,
+    rx_path: str,
+    names: TableNames = TableNames(),
+    stop_on_error: bool = False,
+    fmt: str = "parquet",
+) -> list[TableReport]:
+    """Rebuild the six tables from landed XML and claim CSV files, and list the XML files that are bad.
+
+    Each path is a file, folder or glob.  Rejected claim rows and bad documents
+    go to the quarantine tables with a reason.
+    """
+    files = read_document_files(spark, documents_path, empty_files=False)
+    medical, rx = read_claims_csv(spark, medical_path, MEDICAL), read_claims_csv(spark, rx_path, RX)
+    quarantine_documents(read_document_files(spark, documents_path), names.quarantine_documents, fmt)
+    return refresh_all(spark, files, medical, rx, names, stop_on_error, fmt)
+
+
 def report_frame(spark: SparkSession, reports: list) -> DataFrame:
     """A small DataFrame of job outcomes (one row per table or load)."""
     rows = [asdict(r) for r in reports]

@@ -30,12 +30,14 @@ _CONCEPT = "STRUCT<_code: STRING, _codeSystem: STRING, _codeSystemName: STRING,
 
 # Read schema of one ClinicalDocument: only the paths the section extractions touch.
 DOCUMENT_XML_SCHEMA = f"""
+effectiveTime STRUCT<_value: STRING>,
 component STRUCT<structuredBody: STRUCT<component: ARRAY<STRUCT<section: STRUCT<
   title: STRING,
   entry: ARRAY<STRUCT<
-    substanceAdministration: STRUCT<consumable: STRUCT<manufacturedProduct: STRUCT<
+    observation: ARRAY<STRUCT<code: STRUCT<_code: STRING>, value: ARRAY<STRUCT<_value: STRING, _unit: STRING>>>>,
+    substanceAdministration: STRUCT<statusCode: STRUCT<_code: STRING>, consumable: STRUCT<manufacturedProduct: STRUCT<
       manufacturedMaterial: STRUCT<code: {_CONCEPT}>>>>,
-    act: STRUCT<entryRelationship: ARRAY<STRUCT<observation: ARRAY<STRUCT<
+    act: STRUCT<statusCode: STRUCT<_code: STRING>, entryRelationship: ARRAY<STRUCT<observation: ARRAY<STRUCT<
       text: STRUCT<reference: STRUCT<_value: STRING>>,
       value: ARRAY<STRUCT<translation: ARRAY<{_CONCEPT}>>>>>>>>>>>>>>>,
 _corrupt_record STRING

@@ -20,16 +20,20 @@ from carelake.schemas import DOCUMENT_XML_OPTIONS, DOCUMENT_XML_SCHEMA, RAW_DOCU
 DOCUMENT_START_TAG = r"<([A-Za-z_][A-Za-z0-9_.-]*:)?ClinicalDocument[\s/>]"
 
 
-def read_document_files(spark: SparkSession, path_glob: str, partitions: int | None = None) -> DataFrame:
-    """One row per file under ``path_glob``: path, UTF-8 content and modification time.
+def read_document_files(
+    spark: SparkSession, path_glob: str, partitions: int | None = None, empty_files: bool = True
+) -> DataFrame:
+    """One row per file under ``path_glob``: path, UTF-8 content, modification time and whether it was valid UTF-8.
 
     Raises ``FileNotFoundError`` when nothing matches, so a wrong landing path
     fails loudly instead of publishing an empty table.  Bytes that are not UTF-8
     become replacement characters, so one such file never stops a load.
     ``partitions`` redistributes the files, for a few large ones on many cores.
+    Spark's scan skips empty files; ``empty_files`` adds them from a file
+    listing, which only a report of bad files needs.
     """
     try:
-        files = spark.read.format("binaryFile").load(path_glob)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path_glob)
     except Exception as exc:  # Spark raises AnalysisException for a path that does not exist
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"no document file matches {path_glob}") from exc
@@ -38,10 +42,11 @@ def read_document_files(spark: SparkSession, path_glob: str, partitions: int | N
         F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")).alias("path"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
         F.col("modificationTime").alias("modified_at"),
+        F.is_valid_utf8(F.col("content").cast("string")).alias("valid_utf8"),
     )
-    empty = _empty_files(spark, path_glob)
+    empty = _empty_files(spark, path_glob) if empty_files else []
     if empty:
-        landed = landed.unionByName(spark.createDataFrame(empty, RAW_DOCUMENT_FILES))
+        landed = landed.unionByName(spark.createDataFrame(empty, RAW_DOCUMENT_FILES), allowMissingColumns=True)
     return landed.repartition(partitions) if partitions else landed
 
 
@@ -52,12 +57,14 @@ def _empty_files(spark: SparkSession, path_glob: str) -> list[tuple]:
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(path_glob)
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
     out = []
-    for st in statuses:
-        if st.isFile() and st.getLen() == 0:
-            when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc)
-            out.append((str(st.getPath()), "", when))
+    for found in fs.globStatus(pattern) or []:
+        files = fs.listFiles(found.getPath(), True)
+        while files.hasNext():
+            st = files.next()
+            if st.getLen() == 0 and not st.getPath().getName().startswith((".", "_")):
+                when = dt.datetime.fromtimestamp(st.getModificationTime() / 1000, tz=dt.timezone.utc)
+                out.append((str(st.getPath()), "", when))
     return out
 
 
@@ -82,7 +89,8 @@ def parse_documents(files: DataFrame) -> DataFrame:
     files and files with another root give no row).  ``parsed`` is false for
     content that is not well-formed XML; such rows keep their key and carry no
     sections.  ``sections`` is the list of ``structuredBody`` sections with
-    the fields the extractions need.
+    the fields the extractions need, ``document_date`` the day of the document's
+    own effectiveTime, and ``content`` the whole document.
 
     The parsed fields are emitted by a generator over a one-element array, so
     later filters (on ``parsed``, or the non-empty-array filter Spark infers
@@ -91,15 +99,17 @@ def parse_documents(files: DataFrame) -> DataFrame:
     """
     doc = F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)
     parsed = _well_formed(doc, F.col("content"))
+    stamp = doc.effectiveTime._value
     fields = F.struct(
         parsed.alias("parsed"),
         F.length("content").alias("content_chars"),
+        F.when(parsed & stamp.rlike("^[0-9]{8}"), F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd")).alias("document_date"),
         F.when(parsed, doc.component.structuredBody.component.section).alias("sections"),
     )
     return (
         files.where(has_document_tag("content"))
-        .select("path", patient_id_from_path("path").alias("patient_id"), "modified_at", F.inline(F.array(fields)))
-        .select("path", "patient_id", "parsed", "modified_at", "content_chars", "sections")
+        .select("path", patient_id_from_path("path").alias("patient_id"), "modified_at", "content", F.inline(F.array(fields)))
+        .select("path", "patient_id", "parsed", "modified_at", "content_chars", "document_date", "sections", "content")
     )
 
 
@@ -108,7 +118,8 @@ def bad_documents(files: DataFrame) -> DataFrame:
 
     ``empty`` (no characters), ``wrong_root`` (no ClinicalDocument start tag)
     or ``malformed`` (the tag is there but the XML is not well-formed), tested
-    in that order.
+    in that order.  Files read from storage can also be ``not_utf8``: they are
+    loaded with replacement characters.
     """
     malformed = ~_well_formed(F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS), F.col("content"))
     reason = (
@@ -116,6 +127,8 @@ def bad_documents(files: DataFrame) -> DataFrame:
         .when(~has_document_tag("content"), F.lit("wrong_root"))
         .when(malformed, F.lit("malformed"))
     )
+    if "valid_utf8" in files.columns:
+        reason = F.coalesce(reason, F.when(~F.col("valid_utf8"), F.lit("not_utf8")))
     return (
         files.select("path", patient_id_from_path("path").alias("patient_id"), F.inline(F.array(F.struct(reason.alias("reason")))))
         .where(F.col("reason").isNotNull())

@@ -37,11 +37,15 @@ def test_columns_bound_by_name_with_extra_and_reordered_columns(spark, scratch_d
     ]
 
 
-def test_files_with_another_column_order_fail_loudly(spark, scratch_dir):
-    _write(scratch_dir, "a.csv", "MemberID,ClaimID,Allowed,Paid,ClaimLine,FromDate,ToDate,DiagCode,ProcCode,ProviderID\np,C,1.00,1.00,1,,,,,\n")
-    _write(scratch_dir, "b.csv", "ClaimID,MemberID,Allowed,Paid,ClaimLine,FromDate,ToDate,DiagCode,ProcCode,ProviderID\nC,p,1.00,1.00,1,,,,,\n")
-    with pytest.raises(Exception):
-        read_claims_csv(spark, scratch_dir + "/*.csv", MEDICAL).collect()
+def test_files_with_other_columns_load_together(spark, scratch_dir):
+    # made-up claim lines for the test: two layouts, a quoted line break, and rows with too few or too many fields
+    _write(scratch_dir, "a.csv", "MemberID,ClaimID,ClaimLine,FromDate,ProviderID,Allowed,Paid\n p ,C1,1,,\"x,\n\"\"y\",1.00,2.00\nq,C2,1\n")
+    _write(scratch_dir, "b +.csv", "Network,Paid,Allowed,ProviderID,FromDate,ClaimLine,ClaimID,MemberID\nN1,3.00,1.00,P,,2,C3,p\nN1,3.00,1.00,P,,2,C4,p,more\n")
+    raw = read_claims_csv(spark, scratch_dir, MEDICAL)
+    rows = sorted((r.ClaimID, r.MemberID, r.ProviderID, str(r.Paid), r.ToDate, r.Network) for r in bronze_claims(raw, MEDICAL).collect())
+    assert rows == [("C1", " p ", 'x,\n"y', "2.00", None, None), ("C3", "p", "P", "3.00", None, "N1")]
+    bad = {(r.malformed_row, r.reason) for r in rejected_claims(raw, MEDICAL).collect()}
+    assert bad == {("q,C2,1", "malformed_row"), ("N1,3.00,1.00,P,,2,C4,p,more", "malformed_row")}
 
 
 def test_missing_column_and_missing_file(spark, scratch_dir):

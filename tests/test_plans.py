@@ -19,6 +19,8 @@ REPORTS = [
     "diagnosis_code_frequency", "merge_medical_claims", "merge_rx_claims", "approx_paid_quantiles",
     "approx_claims_per_member", "sample_claims_audit", "entry_shape_report", "document_patient_keys",
     "claim_id_reuse_across_members", "patient_identity_components", "profile_history_export",
+    "claim_line_history", "estimate_outstanding_claims", "member_profile_by_normal_key", "profile_change_feed",
+    "extract_observations", "current_clinical_lists", "medication_reconciliation", "claims_without_documents_normalised",
 ]
 
 
