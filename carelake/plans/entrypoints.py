@@ -190,7 +190,7 @@ def claim_id_reuse_across_members(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _clinical_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    docs = inputs.bronze_documents(spark, data_dir)
+    docs = _stored_documents(spark, data_dir)
     problems, medications = _clinical.extract_clinical(docs)
     return docs, problems, medications
 
