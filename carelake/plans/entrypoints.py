@@ -243,11 +243,11 @@ def problem_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def problem_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return itemsets.problem_cooccurrence(inputs.problems(spark, data_dir))
+    return itemsets.problem_cooccurrence(_stored(inputs.problems(spark, data_dir).select("patient_id", "code").distinct()))
 
 
 def frequent_medication_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return itemsets.frequent_medication_sets(inputs.medications(spark, data_dir))
+    return itemsets.frequent_medication_sets(_stored(inputs.medications(spark, data_dir).select("patient_id", "id").distinct()))
 
 
 # ---- pharmacy ----------------------------------------------------------------------------------
@@ -406,10 +406,15 @@ def estimate_outstanding_claims(spark: SparkSession, data_dir: str) -> DataFrame
     return reserves.estimate_outstanding_claims(inputs.bronze_medical(spark, data_dir))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows computed once and kept in the shared folder."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed documents kept in the shared folder, for reports that use them more than once."""
-    ensure_checkpoint_dir(spark)
-    return inputs.bronze_documents(spark, data_dir).select("patient_id", "path", "parsed", "modified_at", "sections").checkpoint()
+    return _stored(inputs.bronze_documents(spark, data_dir).select("patient_id", "path", "parsed", "modified_at", "sections"))
 
 
 def member_profile_by_normal_key(spark: SparkSession, data_dir: str) -> DataFrame:
