@@ -3,7 +3,10 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from carelake.functions.parsing import parse_iso_date
+from carelake.operators.models import high_cost_patient_classifier
 from carelake.plans import entrypoints as E
+from carelake.plans import inputs
 
 
 def test_classifier_beats_chance_on_held_out_patients(spark, data_root):
@@ -19,6 +22,29 @@ def test_classifier_beats_chance_on_held_out_patients(spark, data_root):
     scored.unpersist()
 
 
+def test_every_patient_of_the_newest_year_gets_a_forecast(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    medical, rx = inputs.bronze_medical(spark, d), inputs.bronze_rx(spark, d)
+    # made up for the test: the claims as they would stand a year later, and one with a mistyped year
+    medical = medical.withColumns({
+        "FromDate": F.add_months(parse_iso_date("FromDate"), 12).cast("string"), "received_at": F.col("received_at") + F.expr("interval 1 year"),
+    })
+    mistyped = medical.where("FromDate is not null and received_at is not null").limit(1).withColumn("FromDate", F.lit("2062-01-01"))
+    rx = rx.withColumns({"FromDate": F.add_months("FromDate", 12), "received_at": F.col("received_at") + F.expr("interval 1 year")})
+    scored = high_cost_patient_classifier(medical.unionByName(mistyped), rx, inputs.bronze_documents(spark, d)).cache()
+
+    def members(year):
+        rows = medical.select("MemberID", "FromDate").unionByName(rx.select("MemberID", F.col("FromDate").cast("string")))
+        return {r[0] for r in rows.where(F.col("MemberID").isNotNull() & F.col("FromDate").startswith(str(year))).distinct().select("MemberID").collect()}
+
+    rows = {r.patient_id: r for r in scored.collect()}
+    assert {p for p, r in rows.items() if r.forecast_score is not None} == members(2026)
+    assert {r.forecast_year for r in rows.values() if r.forecast_score is not None} == {2027}
+    assert len({r.forecast_score for r in rows.values()}) > 100
+    assert {p for p, r in rows.items() if r.actual_top_decile is not None} == members(2025)
+    scored.unpersist()
+
+
 def test_segments_cover_patients_and_rise_in_cost(spark, data_root):
     d = f"{data_root}/sf0.01"
     segments = E.patient_cost_segments(spark, d)
