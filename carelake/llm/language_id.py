@@ -4,7 +4,8 @@ Each language gets an interpolated Kneser-Ney model of the characters inside
 words.  The n-grams of all languages share one sorted array of 64-bit hashes per
 order, so one binary search serves every language.  A text takes the language
 with the lowest cross-entropy per character.  It is rejected when that figure is
-worse than held-out texts of the language ever are at its length.
+far worse than nearly all held-out texts of the language have at its length, so a
+few texts with a wrong label do not move the limit.
 
 Defined cases: NULL, empty or letterless text gives ``und``, score 0 and is
 rejected.  Equal cross-entropies go to the smaller language name.  Repeated rows
@@ -30,6 +31,10 @@ NOT_LETTERS = r"[^\pL]+"
 DISCOUNT = 0.75
 #: Characters that a model gives a share to although it never saw them.
 ALPHABET = 4096
+#: Share of the held-out texts that set the limit for rejection.
+CALIBRATED = 0.98
+#: One nat more at 400 characters is never too much: names, numbers and code in a text cost that.
+LEAST_SLACK = 20.0
 FIELDS = [
     StructField("lang_pred", StringType()),
     StructField("score", DoubleType()),
@@ -158,11 +163,16 @@ def fit_models(sample: pd.DataFrame, order: int = 4) -> LanguageModels:
     models = LanguageModels(languages, keys, seen, rest, np.zeros(len(languages)), np.zeros(len(languages)))
     for i, language in enumerate(languages):
         entropy, characters = models.score(pa.array(held[language], pa.string()))
-        own, characters = entropy[characters > 0, i], characters[characters > 0]
+        lettered = characters > 0
+        # a text that another language fits better may carry the wrong label
+        right = lettered & (entropy.argmin(axis=1) == i)
+        right = right if right.any() else lettered
+        own, characters = entropy[right, i], characters[right]
         if len(own):
-            models.usual[i] = np.average(own, weights=characters)
-            # twice what any held-out text strays, and never less than one nat at 16 characters
-            models.slack[i] = max(4.0, 2 * np.max((own - models.usual[i]) * np.sqrt(characters)))
+            models.usual[i] = np.median(own)
+            # twice what nearly all held-out texts stray; the furthest few may be in a language that has no model
+            strays = np.quantile((own - models.usual[i]) * np.sqrt(characters), CALIBRATED, method="lower")
+            models.slack[i] = max(LEAST_SLACK, 2 * strays)
         else:
             models.usual[i] = np.inf
     return models

@@ -42,3 +42,18 @@ def test_lower_entropy_for_the_own_language():
     frame = pd.DataFrame({"text": [sentence(lang, i) for i in range(10) for lang in ("en", "de")], "lang": ["en", "de"] * 10})
     entropy, _ = fit_models(frame).score(pa.array([sentence("de", 99), sentence("en", 98)]))
     assert np.array_equal(entropy.argmin(axis=1), [0, 1])  # languages are sorted: de, en
+
+
+def test_one_wrong_label_does_not_switch_rejection_off():
+    # made up for the test: text in no language that has a model
+    foreign = ["zyx wvk qqj xzz kjw " * 60, "qvu jyy wwz kxq " * 30]
+    texts = [(sentence(lang, i), lang) for i in range(40) for lang in ("en", "de")]
+    for wrong in (sentence("de", 3, 300), foreign[0]):
+        own = [t for t, lang in texts if lang == "en"]
+        own[4] = wrong  # each fifth text calibrates
+        frame = pd.DataFrame([(t, "en") for t in own] + [t for t in texts if t[1] == "de"], columns=["text", "lang"])
+        models = fit_models(frame)
+        limit = models.usual + models.slack / np.sqrt(500)
+        entropy, _ = models.score(pa.array(foreign))
+        assert (entropy > limit).all()
+        assert not any(models.predict(pa.array([sentence("en", 91), sentence("de", 92)]))[3].to_pylist())
