@@ -31,16 +31,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group linked by a Jaccard similarity of 0.8 or more of 5-word shingles: the smallest doc_id."""
-    groups = similar_groups(docs, length=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group linked by a Jaccard similarity of 0.8 or more of 5-word shingles: the one with the smallest doc_id.
+
+    Each row counts for itself.  Of rows that repeat with their doc_id one stays,
+    different texts under one doc_id do not touch each other, and a row without
+    doc_id stays only when its group has no other.  Rows without words all stay.
+    """
+    folder = new_work_dir(spark, "numbered_rows")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)  # stored, as numbers may differ when made again
+    rows = spark.read.parquet(folder)
+    groups = similar_groups(rows, key="__row", length=5, percent=80).join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    others = groups.select("__row").join(kept, "__row", "left_anti")
+    return rows.join(others, "__row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no item of ``benchmark``."""
-    leaked = find_contained_items(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Rows whose own text holds no item of ``benchmark``, whatever their doc_id."""
+    rows = docs.withColumn("__text", F.xxhash64("text"))
+    leaked = find_contained_items(rows, table(spark, data_dir, "benchmark"), key="__text").select("__text").distinct()
+    return rows.join(leaked, "__text", "left_anti").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
