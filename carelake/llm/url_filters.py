@@ -56,11 +56,25 @@ SITE_RULES = [
     site_rule("block", "com/de/"),
 ]
 
-#: Advertising and tracking hosts and folders, for URLs that no site rule fits.
+#: Words that, standing alone between dots or hyphens of a host, tell what it offers.
+HOST_WORDS = {
+    "gambling": ["bet", "bets", "betting", "bingo", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "roulette", "slots"],
+    "adult": ["adult", "camgirls", "escort", "escorts", "hentai", "porn", "porno", "sex", "xxx"],
+    "pharmacy spam": ["cialis", "levitra", "pills", "tramadol", "viagra", "xanax"],
+    "link spam": ["backlink", "backlinks", "linkfarm", "spam"],
+}
+
+
+def host_word_rule(category: str, word: str) -> Rule:
+    return Rule(f"{category} host: {word}", "block", rf"(?:[^/]*[.-])?{word}(?:[.:/-]|$)", (word,))
+
+
+#: Unwanted hosts and folders, for URLs that no site rule fits.
 PATTERN_RULES = [
     Rule("ads host", "block", r"(?:[^/]*[.-])?ads[.-]", ("ads",)),
     Rule("tracking host", "block", r"(?:[^/]*[.-])?track[.-]", ("track",)),
     Rule("ads folder", "block", r"[^/]*/(?:.*/)?ads/", ("ads",)),
+    *[host_word_rule(category, word) for category, words in HOST_WORDS.items() for word in words],
 ]
 FIELDS = [StructField(name, StringType()) for name in ("host", "path", "rule", "verdict", "pattern")]
 

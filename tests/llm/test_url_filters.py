@@ -31,3 +31,11 @@ def test_rules_stand_under_their_rarest_token():
     assert {token: sorted(r.name for r in rules) for token, rules in index.items()} == {
         "org": ["example.org/en/1", "org/"], "es": ["example.org/es/"], "fr": ["com/fr/"], "de": ["com/de/"], "": ["any"],
     }
+
+
+def test_unwanted_hosts_are_blocked_by_whole_words(spark):
+    # made-up hosts
+    blocked = ["http://best-casino.net/en/1", "https://poker.example.net", "http://m.cheap-viagra.net:80/a", "http://www.XXX-films.net/", "http://buy-backlinks.net/?a"]
+    allowed = ["http://essex.example.net/", "http://alphabet.net/bets/", "http://spamalot.net/", "http://news.net/casino-fire"]
+    found = filter_urls(spark.createDataFrame([(u,) for u in blocked + allowed], "url string")).collect()
+    assert sorted(r.url for r in found if r.verdict == "block") == sorted(blocked)
