@@ -73,13 +73,46 @@ def has_document_tag(content: Column | str) -> Column:
     return c.rlike(DOCUMENT_START_TAG)
 
 
-# What follows the end of the root element, which may only be white space, comments and processing instructions.
-AFTER_ROOT = r"(?s)</(?:[A-Za-z_][A-Za-z0-9_.-]*:)?ClinicalDocument\s*>(.*)"
-NOTHING_MORE = r"(?s)\A(?:\s|<!--.*?-->|<\?.*?\?>)*+\z"
+# Start and end tags of the root element; an attribute value may hold ">".
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+ROOT_TAG = r"</?(?:[A-Za-z_][A-Za-z0-9_.-]*:)?ClinicalDocument(?=[\s/>])" + _ATTRIBUTES + ">"
+# Comments, CDATA sections and processing instructions, whose text may look like a tag.
+NO_TAG = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+# After the root's end only white space, comments and processing instructions may follow.
+NOTHING_MORE = r"(?s)" + ROOT_TAG + r"(?:\s|<!--.*?-->|<\?.*?\?>)*+\z"
+
+
+def _one_root(content: Column) -> Column:
+    """Whether the text ends with its first root element; the XML parser reads no further than that."""
+    found = F.regexp_extract_all(content, F.lit(f"(?s){NO_TAG}|{ROOT_TAG}"), F.lit(0))
+    tags = F.filter(found, lambda t: ~t.startswith("<!") & ~t.startswith("<?"))
+    step = lambda t: F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1)
+
+    def follow(state: Column, tag: Column) -> Column:
+        depth = state.depth + step(tag)
+        return F.struct(depth.alias("depth"), (state.ends + (depth == 0).cast("int")).alias("ends"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
+    followed = F.aggregate(tags, start, follow, lambda s: (s.depth == 0) & (s.ends == 1)) & content.rlike(NOTHING_MORE)
+    # nearly every document names its root twice and ends with its end tag, which plain searches tell much faster
+    name = "ClinicalDocument"
+    named = (F.octet_length(content) - F.octet_length(F.replace(content, F.lit(name), F.lit("")))) / len(name)
+    plain = F.substring_index(content, "<", -1).rlike(f"^/([A-Za-z_][A-Za-z0-9_.-]*:)?{name}\\s*>\\s*\\z")
+    open_root = ~F.regexp_extract(content, f"(?s){ROOT_TAG}", 0).endswith("/>")
+    return F.when((named == 2) & plain & open_root, True).otherwise(followed)
+
+
+def _parse(content: Column) -> Column:
+    """A generator of the parsed document and ``one_root``.
+
+    Its fields can be used many times, also in filters, without parsing again:
+    Spark copies an expression into each place that uses it, but not a generator.
+    """
+    doc = F.from_xml(content, DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)
+    return F.inline(F.array(F.struct(doc.alias("doc"), _one_root(content).alias("one_root"))))
 
 
-def _well_formed(doc: Column, content: Column) -> Column:
-    return doc._corrupt_record.isNull() & F.regexp_extract(content, AFTER_ROOT, 1).rlike(NOTHING_MORE)
+WELL_FORMED = "doc._corrupt_record IS NULL AND one_root"
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -92,24 +125,24 @@ def parse_documents(files: DataFrame) -> DataFrame:
     the fields the extractions need, ``document_date`` the day of the document's
     own effectiveTime, and ``content`` the whole document.
 
-    The parsed fields are emitted by a generator over a one-element array, so
-    later filters (on ``parsed``, or the non-empty-array filter Spark infers
-    for an ``explode`` of ``sections``) stay above it: each document is parsed
-    exactly once, never re-parsed inside a pushed-down filter.
+    Each document is parsed once, whatever is done with the result.
     """
-    doc = F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS)
-    parsed = _well_formed(doc, F.col("content"))
-    stamp = doc.effectiveTime._value
-    fields = F.struct(
-        parsed.alias("parsed"),
-        F.length("content").alias("content_chars"),
-        F.when(parsed & stamp.rlike("^[0-9]{8}"), F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd")).alias("document_date"),
-        F.when(parsed, doc.component.structuredBody.component.section).alias("sections"),
-    )
+    stamp = F.col("doc.effectiveTime._value")
+    day = F.when(F.col("parsed") & stamp.rlike("^[0-9]{8}"), F.try_to_date(F.substring(stamp, 1, 8), "yyyyMMdd"))
     return (
         files.where(has_document_tag("content"))
-        .select("path", patient_id_from_path("path").alias("patient_id"), "modified_at", "content", F.inline(F.array(fields)))
-        .select("path", "patient_id", "parsed", "modified_at", "content_chars", "document_date", "sections", "content")
+        .select("path", "modified_at", "content", _parse(F.col("content")))
+        .withColumn("parsed", F.expr(WELL_FORMED))
+        .select(
+            "path",
+            patient_id_from_path("path").alias("patient_id"),
+            "parsed",
+            "modified_at",
+            F.length("content").alias("content_chars"),
+            day.alias("document_date"),
+            F.when(F.col("parsed"), F.col("doc.component.structuredBody.component.section")).alias("sections"),
+            "content",
+        )
     )
 
 
@@ -121,15 +154,16 @@ def bad_documents(files: DataFrame) -> DataFrame:
     in that order.  Files read from storage can also be ``not_utf8``: they are
     loaded with replacement characters.
     """
-    malformed = ~_well_formed(F.from_xml(F.col("content"), DOCUMENT_XML_SCHEMA, DOCUMENT_XML_OPTIONS), F.col("content"))
     reason = (
         F.when(F.length("content") == 0, F.lit("empty"))
         .when(~has_document_tag("content"), F.lit("wrong_root"))
-        .when(malformed, F.lit("malformed"))
+        .when(~F.expr(WELL_FORMED), F.lit("malformed"))
     )
-    if "valid_utf8" in files.columns:
+    utf8 = ["valid_utf8"] if "valid_utf8" in files.columns else []
+    if utf8:
         reason = F.coalesce(reason, F.when(~F.col("valid_utf8"), F.lit("not_utf8")))
     return (
-        files.select("path", patient_id_from_path("path").alias("patient_id"), F.inline(F.array(F.struct(reason.alias("reason")))))
+        files.select("path", "content", *utf8, _parse(F.col("content")))
+        .select("path", patient_id_from_path("path").alias("patient_id"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -283,3 +283,34 @@ def test_repeated_and_prefixed_elements_all_give_rows(spark):
     assert sorted((r.patient_id, r.parsed) for r in docs.collect()) == [("a", True), ("b", True), ("c", False), ("d", False)]
     assert sorted((r.patient_id, r.problem_name) for r in extract_problems(docs).collect()) == [(p, n) for p in "ab" for n in ("One", "Three", "Two")]
     assert sorted((r.path, r.reason) for r in bad_documents(files).collect()) == [("c_1.xml", "malformed"), ("d_1.xml", "malformed")]
+
+
+def test_parsed_flag_of_odd_endings(spark):
+    whole = "<ClinicalDocument><component/></ClinicalDocument>"
+    cases = {  # made-up documents
+        whole: True,
+        whole + "\n<!-- </ClinicalDocument> -->": True,
+        "<ClinicalDocument><!-- </ClinicalDocument> --><component/></ClinicalDocument>": True,
+        "<ClinicalDocument><![CDATA[</ClinicalDocument>]]></ClinicalDocument>\n<?end?>": True,
+        "<ClinicalDocument/>": True,
+        '<ClinicalDocument a="/>"></ClinicalDocument>': True,
+        "<v3:ClinicalDocument xmlns:v3='urn:x'><v3:component/></v3:ClinicalDocument >": True,
+        "<ClinicalDocument><ClinicalDocument/><ClinicalDocument></ClinicalDocument></ClinicalDocument>": True,
+        "<ClinicalDocument/>junk": False,
+        "<ClinicalDocument/><ClinicalDocument/>": False,
+        "<ClinicalDocument/></ClinicalDocument>": False,
+        whole + whole: False,
+        whole + "junk": False,
+        whole + "<a/>": False,
+        whole[:-4]: False,
+    }
+    files = spark.createDataFrame([(f"p{i}_x.xml", text, None) for i, text in enumerate(cases)], "path string, content string, modified_at timestamp")
+    found = {r.content: r.parsed for r in parse_documents(files).collect()}
+    assert found == cases
+    assert {r.path for r in bad_documents(files).collect()} == {f"p{i}_x.xml" for i, ok in enumerate(cases.values()) if not ok}
+
+
+def test_documents_are_parsed_once(spark, data_root):
+    files = inputs.document_files(spark, f"{data_root}/sf0.001")
+    for df in (parse_documents(files).where("parsed"), extract_problems(parse_documents(files)), bad_documents(files)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("from_xml") == 1

@@ -23,6 +23,7 @@ def test_line_history_does_not_depend_on_the_order_of_files(spark, data_root):
     by_file = merge_medical_moments(merge_medical_moments(merge_medical_moments(None, late), early), late)
     assert Counter(claim_line_history(by_file).collect()) == Counter(whole)
     assert any(r.version > 1 for r in whole)
+    rows.unpersist()
 
 
 def test_outstanding_payments_match_a_plain_computation(spark, data_root):
@@ -75,6 +76,8 @@ def test_changed_profiles_turn_the_old_into_the_new(spark, data_root):
         else:
             assert key not in changes
     assert profile_changes(new, new).count() == 0
+    new.unpersist()
+    old.unpersist()
 
 
 def test_profile_by_normal_key_keeps_totals(spark, data_root):
