@@ -219,7 +219,7 @@ def _candidate_links(percent: int):
     return tiles
 
 
-def _exact_links(length: int, percent: int):
+def exact_links(length: int, percent: int):
     def tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("size")
         bounds, hashes = shingle_sets(rows["text"].combine_chunks(), length)
@@ -288,7 +288,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     exact = (
         source.join(tiled, "key")
         .groupBy("component", "band", "low", "high")
-        .applyInArrow(_exact_links(length, percent), "a long, b long")
+        .applyInArrow(exact_links(length, percent), "a long, b long")
     )
     groups = connected_components(exact).withColumnRenamed("node", "set_id")
     first = sets.where("size > 0").groupBy("set_id").agg(F.min("key").alias("first_key")).join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
