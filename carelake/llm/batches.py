@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.types import StructField, StructType
 
 #: Texts are handled in runs of about so many bytes, whatever the size of a row.
@@ -38,21 +39,39 @@ def runs(texts: pa.Array, max_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int
 
 
 def add_columns(
-    df: DataFrame, text: str, fields: list[StructField], make: Callable[[], Callable], keep: list[str] | None = None
+    df: DataFrame,
+    text: str,
+    fields: list[StructField],
+    make: Callable[[], Callable],
+    keep: list[str] | None = None,
+    run_bytes: int = RUN_BYTES,
 ) -> DataFrame:
     """``df`` with columns computed from each whole text, in one narrow pass.
 
     ``make`` runs once in each task and returns a function from an Arrow array of
     strings (NULL arrives as the empty string) to one array for each of
-    ``fields``.  ``keep`` names the input columns to return, all by default.  An
-    input column with the name of a new one gives way to it.
+    ``fields``.  ``keep`` names the input columns to return; by default all are,
+    and then only the texts travel to Python, not the whole rows.  An input
+    column with the name of a new one gives way to it.
     """
     new = {f.name for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
     own = "__text"
     while own in df.columns:
         own += "_"
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias(own))
+    texts = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
+    if keep is None:
+
+        def beside(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            compute = make()
+            for part in parts:
+                found = [pa.StructArray.from_arrays(compute(part.slice(*run)), names=[f.name for f in fields]) for run in runs(part, run_bytes)]
+                yield pa.concat_arrays(found) if found else pa.StructArray.from_arrays(compute(part), names=[f.name for f in fields])
+
+        # called non-deterministic, so that a filter on a new column doesn't compute it a second time
+        found = arrow_udf(beside, StructType(fields)).asNondeterministic()(texts)
+        return df.withColumn(own, found).select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"{own}.{f.name}") for f in fields])
+    source = df.select(*[F.col(f"`{c}`") for c in kept], texts.alias(own))
     schema = StructType([source.schema[c] for c in kept] + fields)
 
     def work(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +80,7 @@ def add_columns(
             if not part.num_rows:
                 continue
             texts = part.column(part.num_columns - 1)
-            for start, length in runs(texts):
+            for start, length in runs(texts, run_bytes):
                 columns = compute(texts.slice(start, length))
                 rows = [part.column(i).slice(start, length) for i in range(part.num_columns - 1)]
                 yield pa.RecordBatch.from_arrays(rows + columns, names=kept + [f.name for f in fields])

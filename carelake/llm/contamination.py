@@ -8,7 +8,8 @@ item is overlooked.  Candidates are then verified by their exact containment.
 
 Defined cases: NULL, empty and wordless texts contain nothing and are contained
 nowhere.  An item of fewer words than a shingle is one shingle of its own
-length.  Repeated rows are reported once.  Empty tables give an empty result.
+length.  Repeated rows are reported once.  Different texts under one item key are
+items of their own.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from pyspark.sql import functions as F
 
 from carelake.llm.batches import table
 from carelake.llm.grams import split_off, whole_grams
+from carelake.session import new_work_dir
 
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-#: Index rows up to which every task gets the whole index (about 50 MB); a larger one is joined by a shuffle.
+#: Rows of the index, or of the candidates, up to which every task gets them all (about 50 MB); more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
 def _item_shingles(items: DataFrame, item_key: str, text: str, size: int) -> DataFrame:
     """item, words (of its shingles), hashes (distinct, ascending)."""
-    words = items.select(F.col(item_key).alias("item"), split_off(F.lower(F.col(text)), BETWEEN_WORDS).alias("w")).where(F.size("w") > 0)
+    item = F.struct(F.col(item_key).alias("key"), F.xxhash64(F.col(text)).alias("digest"))
+    words = items.select(item.alias("item"), split_off(F.lower(F.col(text)), BETWEEN_WORDS).alias("w")).where(F.size("w") > 0)
     hashes = F.when(F.size("w") >= size, whole_grams(F.col("w"), size))
     for short in range(1, size):
         hashes = hashes.when(F.size("w") == short, whole_grams(F.col("w"), short))
@@ -49,7 +52,7 @@ def find_contained_items(
     containment: float = 0.8,
 ) -> DataFrame:
     """``key``, ``item_key``, shared, item_shingles and containment for every document and item that it contains."""
-    out = [F.col("key").alias(key), F.col("item").alias(item_key), "shared", "item_shingles", "containment"]
+    out = [F.col("key").alias(key), F.col("item.key").alias(item_key), "shared", "item_shingles", "containment"]
     indexed = _item_shingles(items, item_key, item_text, shingle).withColumn("item_shingles", F.size("hashes"))
     upper = F.pow(F.lit(2), F.floor(F.log2("item_shingles")) + 1) - 1  # the largest size of the item's partition
     smallest = F.least(F.floor((1 - containment) * upper + 1e-9) + 1, F.col("item_shingles")).cast("int")
@@ -61,7 +64,13 @@ def find_contained_items(
     lengths = sorted(facts["lengths"]) or [shingle]
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("digest"), F.col(text).alias("text"))
     candidates = _document_shingles(texts, lengths).join(sketch, "hash").select("key", "digest", "item").distinct()
+    # stored, so that its size is known and the texts are searched once
+    folder = new_work_dir(docs.sparkSession, "contained_items")
+    candidates.write.parquet(folder)
+    candidates = docs.sparkSession.read.parquet(folder)
     suspects = candidates.select(F.col("key").alias("k"), F.col("digest").alias("d")).distinct()
+    if candidates.count() <= BROADCAST_ROWS:
+        suspects = F.broadcast(suspects)  # few texts hold any part of an item, and the others need not move
     suspicious = texts.join(suspects, F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("d")), "left_semi")
     shared = (
         _document_shingles(suspicious, lengths)

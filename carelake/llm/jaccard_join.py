@@ -17,8 +17,8 @@ The join uses both:
 
 Defined cases: texts without words have an empty set and are linked with
 nothing; texts of fewer words than an n-gram have one member, the whole sequence.
-Repeated rows are copies of each other.  A set found only in rows
-without key is compared with no other.  An empty table gives an empty result.
+Repeated rows are copies of each other.  Rows without key are compared like all
+others, but never name a group that has a key.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from carelake.llm.batches import add_columns, split_words, table
 from carelake.operators.components import connected_components
 from carelake.session import new_work_dir
 
+#: Texts are described in smaller runs than usual: a run's sets take several times its own size.
+RUN_BYTES = 4_000_000
 BITMAP_BYTES = 32
 #: Bitmaps made at a time, which bounds the memory for their counts.
 BITMAP_ROWS = 10_000
@@ -258,16 +260,18 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     similarity of at least ``percent`` / 100, which must be 50 or more.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # a row is found again by its key and its text's hash, so that rows without key and repeated keys count as well
+    source = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("digest"), F.col(text).alias("text"))
     folder = new_work_dir(spark, "jaccard_join")
-    add_columns(source, "text", FIELDS, _describe(length, percent), keep=["key"]).write.parquet(folder)
+    add_columns(source, "text", FIELDS, _describe(length, percent), keep=["key", "digest"], run_bytes=RUN_BYTES).write.parquet(folder)
     sets = spark.read.parquet(folder)
     # each part once for each of its first members, ordered by size within a member's tile
     members = sets.select("set_id", F.inline("parts")).select(F.explode("first").alias("key"), "size", "set_id", "bitmap")
     tiles = members.repartition("key").sortWithinPartitions("key", "size", "set_id")
     families = connected_components(tiles.mapInArrow(_candidate_links(percent), "a long, b long"))
     # one text stands for all copies of a set
-    chosen = sets.where("size > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("size").alias("size"))
+    shown = F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")
+    chosen = sets.where("size > 0").groupBy("set_id").agg(F.min(shown).alias("shown"), F.first("size").alias("size"))
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9)
     placed = (
         chosen.join(families.withColumnRenamed("node", "set_id"), "set_id")
@@ -284,9 +288,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     )
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(other, block).alias("low"), F.greatest(other, block).alias("high")))
-    tiled = placed.join(weights, ["component", "band"]).select("key", "set_id", "size", "component", "band", (F.col("own_band") < F.col("band")).alias("below"), F.inline(pairs))
+    tiled = placed.join(weights, ["component", "band"]).select(F.col("shown.key").alias("k"), F.col("shown.digest").alias("d"), "set_id", "size", "component", "band", (F.col("own_band") < F.col("band")).alias("below"), F.inline(pairs))
     exact = (
-        source.join(tiled, "key")
+        source.join(tiled, F.col("key").eqNullSafe(F.col("k")) & F.col("digest").eqNullSafe(F.col("d")))
         .groupBy("component", "band", "low", "high")
         .applyInArrow(exact_links(length, percent), "a long, b long")
     )

@@ -2,9 +2,10 @@
 
 Every rolling word n-gram of a text is joined to the places where it stands in
 the license templates.  A copied notice puts its matches on one diagonal (text
-position minus template position), so the diagonals are counted, neighbouring
-ones are merged to allow for inserted or missing words, and a span counts when
-enough of its template stands there in order.
+position minus template position), so the diagonals are counted, and neighbouring
+ones are merged to allow for inserted or missing words.  A span is verified by the
+template places that it covers: enough different ones, and no more than a
+template's length apart, so a phrase that is only repeated makes no notice.
 
 Short phrases must be complete and on a single diagonal.
 
@@ -29,7 +30,7 @@ PHRASES = [
     ("general public license", "gpl"),
 ]
 
-#: (notice, label): the opening words of widely used license notices.
+#: (notice, label): the opening words of widely used license notices, at most 64 each.
 NOTICES = [
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "mit"),
     ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "apache"),
@@ -88,7 +89,7 @@ def license_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     row = ["key", "digest", "n_words"]
     template = ["template", "label", "exact", "grams"]
     diagonals = matches.groupBy(*row, *template, (F.col("position") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("position").alias("first_word"), F.max("position").alias("last_word")
+        F.count(F.lit(1)).alias("votes"), F.expr("bit_or(shiftleft(1L, at))").alias("places"), F.min("position").alias("first_word"), F.max("position").alias("last_word")
     )
     copies = F.max(F.when(F.col("template").isNull(), F.col("votes"))).over(Window.partitionBy(*row))
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(Window.partitionBy(*row, "template").orderBy("diagonal")) > NEIGHBOURS)
@@ -97,8 +98,8 @@ def license_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(Window.partitionBy(*row, "template").orderBy("diagonal")))
         .groupBy(*row, "copies", *template, "span")
-        .agg((F.sum("votes") / F.col("copies")).alias("votes"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
-        .withColumn("covered", F.least(F.col("votes") / F.col("grams"), F.lit(1.0)))
+        .agg(F.bit_count(F.bit_or("places")).alias("places"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
+        .withColumn("covered", F.col("places") / F.col("grams"))
     )
     in_place = F.when(F.col("exact"), F.col("covered") == 1).otherwise(
         (F.col("covered") >= COVERED) & (F.col("last_word") - F.col("first_word") < 2 * F.col("grams"))

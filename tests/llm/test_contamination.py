@@ -30,6 +30,14 @@ def test_matches_brute_force(spark, documents):
     assert len(expected) > 20
 
 
+def test_items_that_share_a_key_are_not_added_up(spark, documents):
+    one, two = (" ".join(f"{word}{i}" for i in range(24)) for word in ("sun", "moon"))
+    halves = " ".join(one.split()[:12] + two.split()[:12])
+    items = spark.createDataFrame([(1, one), (1, two), (1, two)], "item_id long, text string")
+    found = find_contained_items(documents([(1, halves, "en"), (2, two, "en"), (3, one + " " + two, "en")]), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(2, 1, 1.0), (3, 1, 1.0)]
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_contained_items(documents([(1, "a b c d e f", "en")]), none).count() == 0

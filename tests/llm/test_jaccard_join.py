@@ -61,3 +61,10 @@ def test_empty_table_and_missing_keys(documents):
     assert jaccard_join.similar_groups(documents([])).count() == 0
     rows = jaccard_join.similar_groups(documents([(None, "a b c d", "en"), (7, "a b c d", "en"), (None, None, "en")])).collect()
     assert sorted((r.component_id or 0) for r in rows) == [0, 7, 7]
+
+
+def test_a_chain_through_a_row_without_key_holds(documents):
+    words = [f"w{i}" for i in range(101)]
+    change = lambda n: " ".join(words[:50] + [f"x{i}" if i < n else w for i, w in enumerate(words[50:])])
+    rows = jaccard_join.similar_groups(documents([(1, change(0), "en"), (None, change(10), "en"), (2, change(20), "en")]), length=1, percent=80).collect()
+    assert {r.component_id for r in rows} == {1}
