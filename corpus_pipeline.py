@@ -7,6 +7,7 @@ writes every stage's result as Parquet and reads it back as the next one's input
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,29 @@ from carelake.llm.toxicity import score_toxicity
 from carelake.session import new_work_dir
 
 
+def _where(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps; its own columns can't clash, as it sees each input column as ``in_<name>``."""
+    kept = decide(docs.select(*[F.col(f"`{c}`").alias(f"in_{c}") for c in docs.columns]))
+    return kept.select(*[F.col(f"`in_{c}`").alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in one of the languages that the table names; ``lang`` keeps what the source stated."""
-    return identify_languages(docs, docs).where(~F.col("rejected")).select(docs.columns)
+    """Documents in one of the languages that the table names; ``lang`` keeps what the source stated.
+
+    NULL, empty and letterless texts are in no language and go.  Repeated rows all
+    stay or all go.  Without any stated language no text is in a known one.
+    """
+    return _where(docs, lambda rows: identify_languages(rows, rows, key="in_doc_id", text="in_text", lang="in_lang").where(~F.col("rejected")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the classifier, taught by ``labels``, does not call toxic."""
-    return score_toxicity(docs, docs, table(spark, data_dir, "labels")).where("predicted = 0").select(docs.columns)
+    """Documents that the classifier, taught by ``labels``, does not call toxic.
+
+    NULL and empty texts stay.  Repeated rows all stay or all go.  Without labels
+    of both kinds every document stays.
+    """
+    labels = table(spark, data_dir, "labels").withColumnRenamed("doc_id", "in_doc_id")
+    return _where(docs, lambda rows: score_toxicity(rows, rows, labels, key="in_doc_id", text="in_text").where("predicted = 0"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,7 +71,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text; a NULL text counts as empty."""
     ranks = Ranks.read(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     coded = round_trip(docs, ranks)
     whole = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
