@@ -49,3 +49,32 @@ def patient_identity_components(raw_medical: DataFrame, raw_rx: DataFrame, docum
     return labels.join(sizes, "label").select(
         F.col("key").alias("patient_key"), F.col("label").alias("component_id"), "size"
     )
+
+
+def id_typos(raw_medical: DataFrame, raw_rx: DataFrame, document_keys: DataFrame) -> DataFrame:
+    """Pairs of member, provider or pharmacy ids that one replaced, inserted or deleted character makes equal.
+
+    Each id is filed under what is left of it without its first, second, ...
+    character.  Ids with a replaced character meet under the same rest and place,
+    and an id that lacks a character is the rest of the other.  So only ids that
+    form a pair ever meet.  Case and surrounding white space don't count.
+    """
+    keys = [("member", raw_medical, "MemberID"), ("member", raw_rx, "MemberID"), ("member", document_keys, "patient_id"), ("provider", raw_medical, "ProviderID"), ("pharmacy", raw_rx, "PharmacyID")]
+    found = None
+    for kind, rows, column in keys:
+        part = rows.groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), normal_key("id").alias("id"), "n")
+        found = part if found is None else found.unionByName(part)
+    ids = found.where("id <> ''").groupBy("kind", "id").agg(F.sum("n").alias("n"))
+    places = F.sequence(F.lit(1), F.length("id"))
+    rest = lambda place: F.concat(F.substring(F.col("id"), F.lit(1), place - 1), F.substring(F.col("id"), place + 1, F.length("id")))
+    cut = ids.select("kind", "id", "n", F.inline(F.transform(places, lambda p: F.struct(p.alias("place"), rest(p).alias("rest")))))
+    other = lambda rows: rows.withColumnsRenamed({"id": "other", "n": "other_n"})
+    replaced = cut.join(other(cut), ["kind", "place", "rest"]).where("id < other")
+    shorter = ids.select("kind", F.col("id").alias("rest"), F.col("id").alias("other"), F.col("n").alias("other_n"))
+    longer = cut.drop("place").distinct().join(shorter, ["kind", "rest"])
+    first = F.col("id") < F.col("other")
+    pairs = replaced.drop("place").unionByName(longer)
+    return pairs.select(
+        "kind", F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"),
+        F.when(first, F.col("n")).otherwise(F.col("other_n")).alias("rows_a"), F.when(first, F.col("other_n")).otherwise(F.col("n")).alias("rows_b"),
+    )

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import clinical as _clinical
-from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, quality, reserves, sketches, trends
+from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, quality, reserves, sketches, therapy, trends, utilisation
 from carelake.operators.claims import medical_claims_summary as _medical_claims_summary
 from carelake.operators.claims import rx_claims_summary as _rx_claims_summary
 from carelake.operators.profile import PROFILE_COLUMNS
 from carelake.operators.profile import patient_profile as _patient_profile
 from carelake.operators.profile import patient_profile_from_documents, patient_profile_from_summaries, profile_by_normal_key, profile_changes
+from carelake.functions.keys import patient_id_from_path
 from carelake.plans import inputs, jobs
 from carelake.schemas import MEDICATION_COLUMNS
 from carelake.session import ensure_checkpoint_dir
 from carelake.sources.claims import MEDICAL, RX, bronze_claims, bronze_columns
+from carelake.sources.documents import has_document_tag
 
 NAMES = jobs.TableNames()
 
@@ -456,3 +458,32 @@ def claims_without_documents_normalised(spark: SparkSession, data_dir: str) -> D
     return coverage.claims_without_documents_normalised(
         inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
     )
+
+
+# ---- therapies and use of care -----------------------------------------------------------------
+
+
+def concurrent_drug_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return therapy.concurrent_drug_days(inputs.bronze_rx(spark, data_dir))
+
+
+def drug_documented_before_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return therapy.drug_documented_before_fill(inputs.bronze_documents(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def therapy_persistence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return therapy.therapy_persistence_curves(inputs.bronze_rx(spark, data_dir))
+
+
+def stays_and_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilisation.stays_and_readmissions(inputs.bronze_medical(spark, data_dir))
+
+
+def member_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilisation.member_months(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+
+
+def id_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped ids; documents are known by their file names and need no parsing."""
+    keys = inputs.document_files(spark, data_dir).where(has_document_tag("content")).select(patient_id_from_path("path").alias("patient_id"))
+    return identity.id_typos(inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), keys)

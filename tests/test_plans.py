@@ -21,6 +21,7 @@ REPORTS = [
     "claim_id_reuse_across_members", "patient_identity_components", "profile_history_export",
     "claim_line_history", "estimate_outstanding_claims", "member_profile_by_normal_key", "profile_change_feed",
     "extract_observations", "current_clinical_lists", "medication_reconciliation", "claims_without_documents_normalised",
+    "concurrent_drug_days", "drug_documented_before_fill", "therapy_persistence_curves", "stays_and_readmissions", "member_months", "id_typos",
 ]
 
 
