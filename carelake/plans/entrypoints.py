@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import clinical as _clinical
-from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, quality, reserves, sketches, therapy, trends, utilisation
+from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, providers, quality, reserves, sketches, summaries, therapy, trends, utilisation
 from carelake.operators.claims import medical_claims_summary as _medical_claims_summary
 from carelake.operators.claims import rx_claims_summary as _rx_claims_summary
 from carelake.operators.profile import PROFILE_COLUMNS
@@ -487,3 +487,25 @@ def id_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistyped ids; documents are known by their file names and need no parsing."""
     keys = inputs.document_files(spark, data_dir).where(has_document_tag("content")).select(patient_id_from_path("path").alias("patient_id"))
     return identity.id_typos(inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), keys)
+
+
+def provider_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return providers.provider_flow_rank(inputs.bronze_medical(spark, data_dir))
+
+
+def cost_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return providers.cost_level_shifts(inputs.bronze_medical(spark, data_dir))
+
+
+def source_overlap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of the patients of each source and month, and answer every span of months from those alone."""
+    sketches_ = summaries.monthly_patient_sketches(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+    jobs.save_result(sketches_, NAMES.monthly_patient_sketches)
+    return summaries.source_overlap(spark.table(NAMES.monthly_patient_sketches))
+
+
+def paid_bands_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of the payments of each source and month, and answer every span of months from those alone."""
+    sketches_ = summaries.monthly_paid_sketches(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
+    jobs.save_result(sketches_, NAMES.monthly_paid_sketches)
+    return summaries.paid_bands(spark.table(NAMES.monthly_paid_sketches))

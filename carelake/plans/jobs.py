@@ -54,6 +54,8 @@ class TableNames:
     medical_line_moments: str = "medical_line_moments"
     medical_line_history: str = "medical_line_history"
     silver_observations: str = "silver_observations"
+    monthly_patient_sketches: str = "monthly_patient_sketches"
+    monthly_paid_sketches: str = "monthly_paid_sketches"
 
 
 @dataclass
