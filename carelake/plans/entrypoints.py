@@ -18,12 +18,10 @@ from carelake.operators.claims import rx_claims_summary as _rx_claims_summary
 from carelake.operators.profile import PROFILE_COLUMNS
 from carelake.operators.profile import patient_profile as _patient_profile
 from carelake.operators.profile import patient_profile_from_documents, patient_profile_from_summaries, profile_by_normal_key, profile_changes
-from carelake.functions.keys import patient_id_from_path
 from carelake.plans import inputs, jobs
 from carelake.schemas import MEDICATION_COLUMNS
 from carelake.session import ensure_checkpoint_dir
 from carelake.sources.claims import MEDICAL, RX, bronze_claims, bronze_columns
-from carelake.sources.documents import has_document_tag
 
 NAMES = jobs.TableNames()
 
@@ -172,7 +170,7 @@ def entry_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_id_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.member_id_near_matches(
-        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.document_keys(spark, data_dir)
     )
 
 
@@ -335,7 +333,7 @@ def net_claim_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_patients(
-        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.document_keys(spark, data_dir)
     )
 
 
@@ -363,7 +361,7 @@ def approx_claims_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.patient_identity_components(
-        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir)
+        inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.document_keys(spark, data_dir)
     )
 
 
@@ -484,9 +482,7 @@ def member_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_typos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mistyped ids; documents are known by their file names and need no parsing."""
-    keys = inputs.document_files(spark, data_dir).where(has_document_tag("content")).select(patient_id_from_path("path").alias("patient_id"))
-    return identity.id_typos(inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), keys)
+    return identity.id_typos(inputs.raw_medical(spark, data_dir), inputs.raw_rx(spark, data_dir), inputs.document_keys(spark, data_dir))
 
 
 def provider_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

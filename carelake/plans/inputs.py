@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators.clinical import extract_medications, extract_problems
 from carelake.sources.claims import MEDICAL, RX, bronze_claims
-from carelake.sources.documents import parse_documents
+from carelake.functions.keys import patient_id_from_path
+from carelake.sources.documents import has_document_tag, parse_documents
 
 DOCUMENT_FILES = "ccd_files"
 MEDICAL_CLAIMS = "medical_claims"
@@ -40,6 +41,11 @@ def bronze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents(document_files(spark, data_dir))
 
 
+def document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """path and patient_id of the bronze document rows, from the file names alone."""
+    return document_files(spark, data_dir).where(has_document_tag("content")).select("path", patient_id_from_path("path").alias("patient_id"))
+
+
 def bronze_medical(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_claims(raw_medical(spark, data_dir), MEDICAL)
 

@@ -14,9 +14,11 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.keys import patient_id_from_path
 from carelake.operators.clinical import extract_medications, extract_observations, extract_problems
 from carelake.operators.merge import claim_line_history, merge_medical_lines, merge_medical_moments, merge_rx_claims
 from carelake.operators.profile import PROFILE_COLUMNS, patient_profile
+from carelake.plans.erasure import inputs_without_erased, without_erased
 from carelake.sources.claims import (
     MALFORMED,
     MEDICAL,
@@ -54,6 +56,7 @@ class TableNames:
     medical_line_moments: str = "medical_line_moments"
     medical_line_history: str = "medical_line_history"
     silver_observations: str = "silver_observations"
+    erased_patients: str = "erased_patients"
     monthly_patient_sketches: str = "monthly_patient_sketches"
     monthly_paid_sketches: str = "monthly_paid_sketches"
 
@@ -135,7 +138,8 @@ def ingest_all(
     names: TableNames = TableNames(),
     fmt: str = "parquet",
 ) -> list[LoadOutcome]:
-    """Attempt all three bronze loads; a failure in one never stops the others."""
+    """Attempt all three bronze loads; a failure in one never stops the others.  Erased patients are left out."""
+    documents, medical, rx = inputs_without_erased(documents, medical, rx, names.erased_patients)
     return [
         _attempt("bronze_documents", ingest_documents, documents, names.bronze_documents, fmt),
         _attempt(
@@ -328,7 +332,9 @@ def refresh_all(
     any earlier table failed under ``stop_on_error``) or, with a ``ledger``
     from an interrupted run, 'reused' for tables completed before the stop.
     ``interrupt_after`` stops the run once the named table's level is built.
+    Erased patients are left out.
     """
+    documents, medical, rx = inputs_without_erased(documents, medical, rx, names.erased_patients)
     table_of = {
         "bronze_documents": names.bronze_documents,
         "bronze_medical_claims": names.bronze_medical_claims,
@@ -417,7 +423,8 @@ def refresh_from_files(
     """
     files = read_document_files(spark, documents_path, empty_files=False)
     medical, rx = read_claims_csv(spark, medical_path, MEDICAL), read_claims_csv(spark, rx_path, RX)
-    quarantine_documents(read_document_files(spark, documents_path), names.quarantine_documents, fmt)
+    listed = without_erased(read_document_files(spark, documents_path), patient_id_from_path("path"), names.erased_patients)
+    quarantine_documents(listed, names.quarantine_documents, fmt)
     return refresh_all(spark, files, medical, rx, names, stop_on_error, fmt)
 
 

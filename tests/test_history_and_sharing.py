@@ -1,6 +1,7 @@
 """Line history, reserves, changed profiles, observations, reconciliation and research extracts on small made-up rows."""
 
 import datetime as dt
+import hashlib
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -150,3 +151,11 @@ def test_research_extract_links_rows_without_ids(spark, data_root):
     assert days[2] is None and (days[1] - days[0]).days == 30 and 1 <= (dt.date(2024, 3, 1) - days[0]).days <= 365
     with pytest.raises(ValueError):
         deidentified_claims(medical, rx, "")
+
+
+def test_no_plan_shows_a_key(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    extract = deidentified_claims(inputs.bronze_medical(spark, folder), inputs.bronze_rx(spark, folder), "made up")
+    plans = extract._jdf.queryExecution().toString() + extract._jdf.queryExecution().explainString(extract.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    keys = [hashlib.sha256(f"{use}\x00made up".encode()).hexdigest() for use in ("person", "claim", "days")]
+    assert not any(secret in plans for secret in ("made up", *keys))
