@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import clinical as _clinical
-from carelake.operators import coverage, identity, itemsets, merge, models, pharmacy, providers, quality, reserves, sketches, summaries, therapy, trends, utilisation
+from carelake.operators import cohorts, coverage, identity, itemsets, merge, models, pharmacy, providers, quality, reserves, sketches, summaries, therapy, trends, utilisation
 from carelake.operators.claims import medical_claims_summary as _medical_claims_summary
 from carelake.operators.claims import rx_claims_summary as _rx_claims_summary
 from carelake.operators.profile import PROFILE_COLUMNS
@@ -505,3 +505,7 @@ def paid_bands_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches_ = summaries.monthly_paid_sketches(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir))
     jobs.save_result(sketches_, NAMES.monthly_paid_sketches)
     return summaries.paid_bands(spark.table(NAMES.monthly_paid_sketches))
+
+
+def matched_cohort_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.matched_cohort_costs(inputs.bronze_medical(spark, data_dir), inputs.bronze_rx(spark, data_dir), inputs.bronze_documents(spark, data_dir))
