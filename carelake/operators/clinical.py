@@ -153,22 +153,19 @@ def section_inventory(docs: DataFrame, extracted_titles: tuple[str, ...] = (MEDI
 
 def collapsed_sections(docs: DataFrame) -> DataFrame:
     """Per (patient, kind): sections and entries before and after equal sections are merged."""
-    parts = []
-    for kind in (MEDICATIONS, PROBLEMS):
-        parts.append(
-            projected_sections(docs, kind)
-            .groupBy("patient_id", "projection")
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .select(
-                "patient_id",
-                F.lit(kind).alias("kind"),
-                "copies",
-                _size0(F.col("projection")).cast("bigint").alias("n_entries"),
-            )
-        )
+    medications, problems = F.col("title") == MEDICATIONS, F.col("title") == PROBLEMS
     return (
-        parts[0]
-        .unionByName(parts[1])
+        document_sections(docs)
+        .where(medications | problems)
+        .select(
+            "patient_id",
+            F.col("title").alias("kind"),
+            F.when(medications, medication_projection(F.col("entry"))).alias("m"),
+            F.when(problems, problem_projection(F.col("entry"))).alias("p"),
+        )
+        .groupBy("patient_id", "kind", "m", "p")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("n_entries", (_size0(F.col("m")) + _size0(F.col("p"))).cast("bigint"))
         .groupBy("patient_id", "kind")
         .agg(
             F.sum("copies").cast("bigint").alias("sections"),
@@ -181,21 +178,17 @@ def collapsed_sections(docs: DataFrame) -> DataFrame:
 
 def entry_shape_report(docs: DataFrame, title: str = PROBLEMS) -> DataFrame:
     """Problem entries by number of observations, and observations by number of translations."""
-    entries = sections_titled(docs, title).select(F.explode("entry").alias("e"))
-    per_entry = entries.select(
-        F.lit("relationships_per_entry").alias("level"),
-        _size0(F.col("e.act.entryRelationship")).alias("n"),
-    )
-    per_observation = (
-        entries.select(F.explode("e.act.entryRelationship").alias("r"))
-        .select(F.explode("r.observation").alias("o"))
-        .select(
-            F.lit("translations_per_observation").alias("level"),
-            _size0(_translations(F.col("o"))).alias("n"),
-        )
+    relationships = _or_empty(F.col("e.act.entryRelationship"))
+    observations = F.flatten(F.transform(relationships, lambda r: _or_empty(r.observation)))
+    item = lambda level, n: F.struct(F.lit(level).alias("level"), n.alias("n"))
+    items = F.concat(
+        F.array(item("relationships_per_entry", F.size(relationships))),
+        F.transform(observations, lambda o: item("translations_per_observation", _size0(_translations(o)))),
     )
     return (
-        per_entry.unionByName(per_observation)
+        sections_titled(docs, title)
+        .select(F.explode("entry").alias("e"))
+        .select(F.inline(items))
         .groupBy("level", "n")
         .agg(F.count(F.lit(1)).alias("items"))
         .select("level", F.col("n").cast("int").alias("n"), "items")

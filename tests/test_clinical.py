@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from carelake.operators.clinical import collapsed_sections, extract_medications, extract_problems, section_inventory
+from carelake.operators.clinical import collapsed_sections, entry_shape_report, extract_medications, extract_problems, section_inventory
 from carelake.plans import inputs
 from carelake.sources.documents import bad_documents, parse_documents
 from tests.compare import assert_same, spark_rows
@@ -312,5 +312,6 @@ def test_parsed_flag_of_odd_endings(spark):
 
 def test_documents_are_parsed_once(spark, data_root):
     files = inputs.document_files(spark, f"{data_root}/sf0.001")
-    for df in (parse_documents(files).where("parsed"), extract_problems(parse_documents(files)), bad_documents(files)):
+    docs = parse_documents(files)
+    for df in (docs.where("parsed"), extract_problems(docs), collapsed_sections(docs), entry_shape_report(docs), bad_documents(files)):
         assert df._jdf.queryExecution().executedPlan().toString().count("from_xml") == 1
