@@ -27,3 +27,23 @@ def test_few_and_no_rows(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [0.0, 2.0])], "vec_id long, embedding array<double>")
     assert [r.vec_id for r in vector_search.nearest_vectors(rows, rows.where("vec_id = 0")).collect()] == [1, 1]
     assert vector_search.nearest_vectors(rows.limit(0), rows.limit(0)).count() == 0
+
+
+def test_one_vector_under_many_ids_is_kept_once(spark):
+    same, other = [1.0, 2.0], [5.0, 5.0]
+    rows = spark.createDataFrame([(i, same) for i in range(50)] + [(3, same)] * 4 + [(60, other)], "vec_id long, embedding array<float>")
+    known = rows.selectExpr("vec_id as id", "embedding as vector")
+    stored = {tuple(r.vector): [tuple(h) for h in r.holders] for r in vector_search.distinct_vectors(known, 5).collect()}
+    assert stored == {(1.0, 2.0): [(0, 1), (1, 1), (2, 1), (3, 5), (4, 1)], (5.0, 5.0): [(60, 1)]}
+    found = vector_search.nearest_vectors(rows, rows.where("vec_id in (0, 60)"), nearest=4).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in found] == [(0, i, 0.0) for i in (1, 2, 3, 3)] + [(60, i, 5.0) for i in (0, 1, 2, 3)]
+
+
+def test_estimates_keep_within_their_bounds():
+    rng = np.random.default_rng(2)
+    vectors, queries = rng.normal(size=(2000, 40)), rng.normal(size=(20, 40))
+    packed, length, fit = vector_search.encode(vectors)
+    assert packed.shape == (2000, vector_search.code_bits(40) // 8)
+    low, high = vector_search.distance_bounds(queries, np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1, length, fit)
+    true = ((queries[:, None, :] - vectors) ** 2).sum(axis=2)
+    assert ((low <= true) & (true <= high)).mean() > 0.93
