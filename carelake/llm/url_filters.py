@@ -8,7 +8,7 @@ so the work per URL hardly grows with the number of rules.
 Defined cases: a NULL URL, or one without ``://``, has an empty host and path, fits
 no rule and is allowed.  Repeated rows are judged alike and all kept.  Of several
 fitting rules the longest decides, then the smaller text.  An empty table gives
-an empty result.
+an empty result.  Rows of a rule table without a verdict or pattern are errors.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,37 @@ def site_rule(verdict: str, site: str) -> Rule:
     return Rule(site, verdict, rf"(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", tuple(whole), site=True)
 
 
+#: A table of more rules is refused: every task holds all of them.
+MAX_RULES = 500_000
+
+
+def wildcard_rule(verdict: str, text: str) -> Rule:
+    """A rule in the notation of common filter lists, for host and path.
+
+    ``*`` stands for any text and ``^`` for a separator or the end.  ``||`` at the
+    start ties the rule to the beginning of a host or subdomain; other rules fit
+    anywhere.
+    """
+    at_host, body = text.startswith("||"), text.removeprefix("||")
+    signs = {"*": ".*", "^": "(?:[^A-Za-z0-9]|$)"}
+    pattern = (r"(?:[^/]*\.)?" if at_host else ".*") + "".join(signs.get(c) or re.escape(c) for c in body)
+    # a token that touches a wildcard or an open end may be part of a longer one in the URL
+    starts_whole = lambda m: at_host if m.start() == 0 else body[m.start() - 1] != "*"
+    ends_whole = lambda m: m.end() < len(body) and body[m.end()] != "*"
+    return Rule(text, verdict, pattern, tuple(m[0] for m in TOKEN.finditer(body) if starts_whole(m) and ends_whole(m)))
+
+
+def read_rules(table: DataFrame) -> list[Rule]:
+    """The rules of a table with the columns verdict (allow or block) and pattern (see ``wildcard_rule``)."""
+    rows = table.select("verdict", "pattern").distinct().limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} URL rules")
+    wrong = [r for r in rows if r.verdict not in ("allow", "block") or not r.pattern]
+    if wrong:
+        raise ValueError(f"URL rules need a verdict (allow or block) and a pattern: {wrong[:3]}")
+    return [wildcard_rule(r.verdict, r.pattern) for r in rows]
+
+
 #: Sites to keep or leave out.
 SITE_RULES = [
     site_rule("allow", "org/"),
@@ -82,7 +114,8 @@ FIELDS = [StructField(name, StringType()) for name in ("host", "path", "rule", "
 def token_counts(urls: DataFrame, url: str, tokens: set[str]) -> dict[str, int]:
     """How many URLs hold each of ``tokens``; as many rows reach the driver as the rules have tokens."""
     own = F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", F.col(url), ascii_lower(F.col(url))), F.lit("[A-Za-z0-9]+"), F.lit(0)))
-    rows = urls.select(F.explode(own).alias("token")).where(F.col("token").isin(sorted(tokens))).groupBy("token").count().collect()
+    wanted = urls.sparkSession.createDataFrame([(t,) for t in sorted(tokens)], "token string")
+    rows = urls.select(F.explode(own).alias("token")).join(F.broadcast(wanted), "token", "left_semi").groupBy("token").count().collect()
     return {r["token"]: r["count"] for r in rows}
 
 
@@ -94,15 +127,20 @@ def rule_index(rules: list[Rule], counts: dict[str, int]) -> dict[str, list[Rule
     return dict(index)
 
 
+def candidates(index: dict[str, list[Rule]], subject: str) -> list[Rule]:
+    """The rules whose rarest token stands in ``subject``: the only ones that can fit."""
+    return [rule for token in {"", *TOKEN.findall(subject)} for rule in index.get(token, ())]
+
+
 def _judge(index: dict[str, list[Rule]]):
-    compiled = {token: [(rule, re.compile(rule.pattern, re.DOTALL)) for rule in rules] for token, rules in index.items()}
-    longest = lambda rules: min(rules, key=lambda r: (-len(r.name), r.name), default=None)
+    compiled = cache(lambda pattern: re.compile(pattern, re.DOTALL))  # most rules of a long list never run
+    longest = lambda rules: min(rules, key=lambda r: (-len(r.name), r.name, r.verdict), default=None)
 
     def judge(url: str) -> tuple:
         parts = PARTS.match(url)
         host, path = (re.sub("[A-Z]+", lambda m: m[0].lower(), parts[1]), parts[2]) if parts else ("", "")
         subject = host + path
-        fitting = [rule for token in {"", *TOKEN.findall(subject)} for rule, pattern in compiled.get(token, ()) if parts and pattern.match(subject)]
+        fitting = [rule for rule in candidates(index, subject) if parts and compiled(rule.pattern).match(subject)]
         site, other = longest([r for r in fitting if r.site]), longest([r for r in fitting if not r.site])
         decides = site or other
         return host, path, site and site.name, decides.verdict if decides else "allow", other and other.name

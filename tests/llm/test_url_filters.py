@@ -1,4 +1,9 @@
-from carelake.llm.url_filters import SITE_RULES, Rule, filter_urls, rule_index
+import random
+import re
+
+import pytest
+
+from carelake.llm.url_filters import SITE_RULES, Rule, candidates, filter_urls, read_rules, rule_index, token_counts, wildcard_rule
 
 #: url -> (host, path, rule, verdict)
 CASES = {
@@ -39,3 +44,35 @@ def test_unwanted_hosts_are_blocked_by_whole_words(spark):
     allowed = ["http://essex.example.net/", "http://alphabet.net/bets/", "http://spamalot.net/", "http://news.net/casino-fire"]
     found = filter_urls(spark.createDataFrame([(u,) for u in blocked + allowed], "url string")).collect()
     assert sorted(r.url for r in found if r.verdict == "block") == sorted(blocked)
+
+
+def test_thousands_of_rules_judge_like_all_of_them_but_few_run(spark):
+    """Made-up hosts, folders and rules."""
+    draw = random.Random(4)
+    word = lambda: draw.choice("abcdefgh") + str(draw.randrange(300))
+    shapes = ["||{}.net^", "||{}.org/{}/", "/{}/{}^", ".{}.", "{}*/{}/", "||{}*^{}^", "-{}-"]
+    table = [(draw.choice(["allow", "block"]), draw.choice(shapes).format(word(), word())) for _ in range(4000)]
+    rules = read_rules(spark.createDataFrame(table, "verdict string, pattern string"))
+    urls = [f"http://{word()}.{word()}.{draw.choice(['net', 'org'])}/{word()}/{word()}-{word()}-{word()}" for _ in range(500)]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = {r.url: (r.verdict, r.pattern) for r in filter_urls(rows, rules=rules).collect()}
+    compiled = [(r, re.compile(r.pattern, re.DOTALL)) for r in rules]
+    for url in urls:
+        subject = url.removeprefix("http://")
+        fitting = [r for r, pattern in compiled if pattern.match(subject)]
+        best = min(fitting, key=lambda r: (-len(r.name), r.name, r.verdict), default=None)
+        assert found[url] == ((best.verdict, best.name) if best else ("allow", None))
+    assert 100 < sum(pattern is not None for _, pattern in found.values()) < 500
+    index = rule_index(rules, token_counts(rows, "url", {t for r in rules for t in r.tokens}))
+    open_ended = len(index.get("", []))
+    assert sum(len(candidates(index, url)) - open_ended for url in urls) / len(urls) < 0.005 * len(rules)
+
+
+def test_tokens_beside_wildcards_or_open_ends_are_no_keys():
+    assert wildcard_rule("block", "||ads.example.net^").tokens == ("ads", "example", "net")
+    assert wildcard_rule("block", "ads.example*/shop/now").tokens == ("shop",)
+
+
+def test_unclear_rules_are_refused(spark):
+    with pytest.raises(ValueError, match="verdict"):
+        read_rules(spark.createDataFrame([("drop", "||a.net^")], "verdict string, pattern string"))
