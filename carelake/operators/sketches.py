@@ -16,6 +16,9 @@ from carelake.functions.ndc import normalize_ndc
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most N / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Codes a frequent-items summary keeps, and the largest error of its counts as a share of all rows.
+FREQUENT_TRACKED = 10_000
+FREQUENT_ERROR = 0.00025
 PAID_PERCENTILES = [0.5, 0.75, 0.9, 0.95, 0.99]
 
 
@@ -49,17 +52,19 @@ def approx_paid_quantiles(profile_claims: DataFrame) -> DataFrame:
 def approx_top_ndc(raw_rx: DataFrame, max_codes: int = 50, floor_fraction: float = 0.001) -> DataFrame:
     """The most filled drug codes: at most ``max_codes``, none below ``floor_fraction`` of all fills.
 
-    Counts come from one hash aggregation (partial on the map side, spilling
-    when needed), so they are exact; the result satisfies any heavy-hitter
-    error bound.  The total number of fills is a scalar subquery.
+    One pass builds a frequent-items summary of fixed size in each partition and
+    merges them.  An estimate is never below the true count, and above it by at
+    most ``FREQUENT_ERROR`` of all fills; the floor allows for that error.
     """
     codes = raw_rx.select(normalize_ndc("NDC").alias("ndc11")).where(F.col("ndc11").isNotNull())
-    total = codes.select(F.count(F.lit(1))).scalar()
-    counts = codes.groupBy("ndc11").agg(F.count(F.lit(1)).alias("estimated_fills"))
+    most = int(1 / floor_fraction)  # no more codes can reach the floor
+    summary = codes.agg(F.expr(f"approx_top_k(ndc11, {most}, {FREQUENT_TRACKED})").alias("top"), F.count(F.lit(1)).alias("total"))
     return (
-        counts.where(F.col("estimated_fills") >= F.lit(floor_fraction) * total)
+        summary.select("total", F.inline("top").alias("ndc11", "estimated_fills"))
+        .where(F.col("estimated_fills") >= F.lit(floor_fraction + FREQUENT_ERROR) * F.col("total"))
         .orderBy(F.col("estimated_fills").desc(), F.col("ndc11").asc())
         .limit(max_codes)
+        .select("ndc11", "estimated_fills")
     )
 
 

@@ -132,3 +132,16 @@ def test_bands_of_every_span(spark, folder):
             ranks = [i for i, v in enumerate(amounts, 1) if v == value]
             wanted, allowed = math.ceil(p * len(amounts)), max(0.01 * len(amounts), 1)
             assert count == len(amounts) and ranks and ranks[0] - allowed <= wanted <= ranks[-1] + allowed
+
+
+def test_top_codes_hold_their_bounds_beyond_the_summary_size(spark):
+    from carelake.operators.sketches import approx_top_ndc
+
+    often = {f"{i:011d}": 3000 - 400 * i for i in range(1, 7)}
+    rows = spark.range(40_000).selectExpr("lpad(cast(id + 1000 as string), 11, '0') as NDC")
+    for code, count in often.items():
+        rows = rows.unionByName(spark.range(count).selectExpr(f"'{code}' as NDC"))
+    total = 40_000 + sum(often.values())
+    got = {r.ndc11: r.estimated_fills for r in approx_top_ndc(rows).collect()}
+    assert set(got) == set(often)
+    assert all(count <= got[code] <= count + total / 1000 for code, count in often.items())
