@@ -258,6 +258,20 @@ def test_golden_documents_from_real_files(spark, scratch_dir):
     assert collapsed[("p1", "PROBLEMS")] == (4, 2, 4, 2)
 
 
+def test_empty_files_are_found_without_asking_for_each_file(spark, scratch_dir, monkeypatch):
+    from carelake.sources.documents import read_document_files
+
+    for i in range(1500):
+        _write(scratch_dir, f"p {i}+é.xml", "" if i == 7 else "x")
+    client, calls = type(spark.sparkContext._gateway._gateway_client), []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda self, *args, **kwargs: calls.append(1) or send(self, *args, **kwargs))
+    files = read_document_files(spark, scratch_dir)
+    assert len(calls) < 1500
+    rows = files.select("path", "content").collect()
+    assert len(rows) == 1500 and [r.path.rsplit("/", 1)[1] for r in rows if r.content == ""] == ["p 7+é.xml"]
+
+
 def test_read_document_files_fails_without_match(spark, scratch_dir):
     from carelake.sources.documents import read_document_files
 
