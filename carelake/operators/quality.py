@@ -7,7 +7,7 @@ all of its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.keys import file_name, file_stem, patient_id_from_path, stem_has_underscore
@@ -21,7 +21,7 @@ RX_RULES = ["null_member", "member_not_clean", "null_claim", "bad_allowed", "bad
 def exact_repeat_count(raw: DataFrame) -> DataFrame:
     """One row: rows beyond the first of every group of rows equal in all columns (NULLs equal)."""
     return (
-        raw.groupBy(row_digest(raw.columns).alias("digest"))
+        raw.groupBy(F.unhex(row_digest(raw.columns)).alias("digest"))
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("exact_repeat"))
     )
@@ -83,6 +83,16 @@ def claims_validation_report(raw_medical: DataFrame, raw_rx: DataFrame) -> DataF
     )
 
 
+def _several_values(column: str) -> Column:
+    """Whether a group has more than one value of a text column (NULL is one).
+
+    The smallest and largest of two 64-bit hashes tell it in 32 bytes a group,
+    where counting distinct values keeps each row's text, once for each column counted.
+    """
+    one, other = F.xxhash64(column), F.xxhash64(F.lit(1), column)
+    return (F.min(one) != F.max(one)) | (F.min(other) != F.max(other))
+
+
 def duplicate_claim_rows(raw_medical: DataFrame, raw_rx: DataFrame) -> DataFrame:
     """Per source: exact repeated rows, line keys re-sent in several files, and those whose Paid changed."""
     parts = []
@@ -91,12 +101,12 @@ def duplicate_claim_rows(raw_medical: DataFrame, raw_rx: DataFrame) -> DataFrame
             raw.where(F.reduce(F.array(*[F.col(k).isNotNull() for k in key]), F.lit(True), lambda acc, x: acc & x))
             .groupBy(*key)
             .agg(
-                F.count_distinct("source_file").alias("files"),
-                F.count_distinct(F.struct(F.col("Paid"))).alias("paid_values"),
+                _several_values("source_file").alias("resent"),
+                _several_values("Paid").alias("changed_paid"),
             )
             .agg(
-                F.count_if(F.col("files") > 1).alias("resent_keys"),
-                F.count_if((F.col("files") > 1) & (F.col("paid_values") > 1)).alias("changed_paid_keys"),
+                F.count_if("resent").alias("resent_keys"),
+                F.count_if(F.col("resent") & F.col("changed_paid")).alias("changed_paid_keys"),
             )
             .select(F.lit(source).alias("source"), F.lit(None).cast("bigint").alias("exact_repeat"), "resent_keys", "changed_paid_keys")
         )

@@ -46,3 +46,8 @@ def test_bronze_and_quarantine_come_from_one_scan(spark, data_root):
     plan = _plan(with_validation(inputs.raw_medical(spark, f"{data_root}/sf0.001"), MEDICAL))
     assert plan.count("medical_claims.parquet") == 1
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_repeated_keys_are_counted_without_copies_of_the_rows(spark, data_root):
+    plan = E.duplicate_claim_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Expand" not in plan
