@@ -50,9 +50,8 @@ class ProfileUpserter:
     everything stored for them; their gold rows are replaced and all others
     kept.  The result after any sequence of batches equals a full rebuild.
 
-    The upserter owns its gold table: the table is created over
-    ``<state_dir>/gold``, partitioned by ``key_bucket`` (a hash of the patient
-    key), and each batch overwrites only the buckets it touches.
+    The gold table is replaced as a whole with each batch: readers see it before
+    or after a batch, never half of one.
     """
 
     def __init__(
@@ -69,53 +68,42 @@ class ProfileUpserter:
         return F.pmod(F.xxhash64(F.coalesce(F.col(key), F.lit(""))), F.lit(self.key_buckets)).cast("int")
 
     def _store(self, name: str, df: DataFrame, key: str, batch_id: str) -> None:
-        """Write a batch's rows under ``batch_id=<id>/key_bucket=<n>`` (overwrite: replays are harmless)."""
-        df.withColumn("key_bucket", self._bucket(key)).write.mode("overwrite").partitionBy("key_bucket").parquet(
+        """Write a batch's rows under ``batch_id=<id>`` (overwrite: replays are harmless).
+
+        Each task writes one file in bucket order, so their number grows with the
+        rows, not with the buckets, and readers skip pages of other buckets.
+        """
+        df.withColumn("key_bucket", self._bucket(key)).sortWithinPartitions("key_bucket").write.mode("overwrite").parquet(
             f"{self.state_dir}/{name}/batch_id={batch_id}"
         )
 
     def _stored(self, name: str, schema_from: DataFrame, buckets: list[int]) -> DataFrame:
-        """Stored rows of the given key buckets only; partition pruning skips every other folder."""
+        """Stored rows of the given key buckets only."""
         location = f"{self.state_dir}/{name}"
         if not _exists(self.spark, location):
             return schema_from.limit(0)
         schema = StructType(
-            [*schema_from.schema.fields, StructField("batch_id", StringType()), StructField("key_bucket", IntegerType())]
+            [*schema_from.schema.fields, StructField("key_bucket", IntegerType()), StructField("batch_id", StringType())]
         )
-        rows = self.spark.read.schema(schema).parquet(location).where(F.col("key_bucket").isin(buckets))
+        rows = self.spark.read.schema(schema).parquet(location)
+        if len(buckets) < self.key_buckets:
+            rows = rows.where(F.col("key_bucket").isin(buckets))
         return rows.drop("batch_id", "key_bucket")
 
-    def _merge_into_gold(
-        self, fresh: DataFrame, keys: DataFrame, null_touched: bool, buckets: list[int], batch_id: str
-    ) -> None:
-        """Replace the touched key buckets of the gold table; every other bucket is left as it is.
+    def _merge_into_gold(self, fresh: DataFrame, keys: DataFrame, null_touched: bool) -> int:
+        """Replace the rows of the touched patients, and keep all others; returns the rows the table then holds.
 
-        The new content of the touched buckets (their untouched patients plus
-        the recomputed ones) is staged first, then written over just those
-        partitions (dynamic partition overwrite), so the gold table is never
-        read and overwritten by the same job.  Replaying a batch rewrites the
-        same partitions with the same rows.
+        One write of a few files: a batch of some thousand patients touches every
+        part of the table anyway.  Replaying a batch gives the same rows.
         """
-        fresh = fresh.withColumn("key_bucket", self._bucket("patient_id"))
+        merged = fresh
         if table_exists(self.spark, self.gold_table):
-            old = self.spark.table(self.gold_table).where(F.col("key_bucket").isin(buckets))
-            kept = old.where(F.col("patient_id").isNotNull()).join(keys, "patient_id", "left_anti")
-            if not null_touched:
-                kept = kept.unionByName(old.where(F.col("patient_id").isNull()))
+            old = self.spark.table(self.gold_table).select(*PROFILE_COLUMNS)
+            kept = old.join(keys, "patient_id", "left_anti")
+            if null_touched:
+                kept = kept.where(F.col("patient_id").isNotNull())
             merged = kept.unionByName(fresh)
-        else:
-            merged = fresh
-        staging = f"{self.state_dir}/gold_staging/batch_id={batch_id}"
-        merged.write.mode("overwrite").partitionBy("key_bucket").parquet(staging)
-        staged = self.spark.read.schema(merged.schema).parquet(staging)
-        location = f"{self.state_dir}/gold"
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(
-            location
-        )
-        if not table_exists(self.spark, self.gold_table):
-            self.spark.catalog.createTable(self.gold_table, path=location, source="parquet")
-        self.spark.catalog.recoverPartitions(self.gold_table)
-        self.spark.catalog.refreshTable(self.gold_table)
+        return replace_table(merged.hint("rebalance"), self.gold_table, allow_empty=True).rows_written
 
     def apply(self, batch_id: str, medical: DataFrame, rx: DataFrame, files: DataFrame) -> str:
         """Apply one batch (raw medical rows, raw rx rows, landed files); 'applied' or 'already applied'."""
@@ -140,14 +128,14 @@ class ProfileUpserter:
             .unionByName(batch_rows("documents").select("patient_id", "key_bucket"))
             .distinct()
         )
-        # at most key_buckets small integers reach the driver
-        buckets = [r.key_bucket for r in touched.select("key_bucket").distinct().collect()]
+        # at most key_buckets small rows reach the driver
+        found = touched.groupBy("key_bucket").agg(F.bool_or(F.col("patient_id").isNull()).alias("no_key")).collect()
+        buckets, null_touched = [r.key_bucket for r in found], any(r.no_key for r in found)
         touched = touched.drop("key_bucket")
         stored_med = self._stored("medical", med, buckets)
         stored_rx = self._stored("rx", rxb, buckets)
         stored_docs = self._stored("documents", docs, buckets).dropDuplicates(["path"])
         keys = touched.where(F.col("patient_id").isNotNull())
-        null_touched = touched.where(F.col("patient_id").isNull()).limit(1).count() > 0
 
         def only_touched(df: DataFrame, key: str) -> DataFrame:
             picked = df.join(keys.withColumnRenamed("patient_id", key), key, "left_semi")
@@ -162,6 +150,6 @@ class ProfileUpserter:
             extract_problems(docs_t),
             extract_medications(docs_t),
         ).select(*PROFILE_COLUMNS)
-        self._merge_into_gold(fresh, keys, null_touched, buckets, batch_id)
-        self.ledger.record(batch_id, {"table": self.gold_table, "row_count": 0})
+        rows = self._merge_into_gold(fresh, keys, null_touched)
+        self.ledger.record(batch_id, {"table": self.gold_table, "row_count": rows})
         return "applied"

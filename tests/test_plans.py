@@ -51,3 +51,24 @@ def test_bronze_and_quarantine_come_from_one_scan(spark, data_root):
 def test_repeated_keys_are_counted_without_copies_of_the_rows(spark, data_root):
     plan = E.duplicate_claim_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Expand" not in plan
+
+
+def test_a_batch_of_the_profile_writes_few_files(spark, scratch_dir):
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from carelake.plans.incremental import ProfileUpserter
+    from carelake.schemas import MEDICAL_CSV_COLUMNS, RAW_DOCUMENT_FILES, RX_CSV_COLUMNS
+
+    def claims(columns, n):
+        texts = [F.col("id").cast("string").alias(c) for c in columns]
+        return spark.range(n).select(*texts, F.lit("f").alias("source_file"), F.current_timestamp().alias("received_at"))
+
+    upserter = ProfileUpserter(spark, scratch_dir, "gold_of_few_files")
+    no_files = spark.createDataFrame([], RAW_DOCUMENT_FILES)
+    for batch, patients in (("b0", 600), ("b1", 300)):
+        assert upserter.apply(batch, claims(MEDICAL_CSV_COLUMNS, patients), claims(RX_CSV_COLUMNS, 0), no_files) == "applied"
+    gold = spark.table("gold_of_few_files")
+    assert gold.count() == 600 and {r.total_medical_paid for r in gold.where("patient_id = '5'").collect()} == {10}
+    assert len(list(Path(scratch_dir).rglob("*.parquet"))) + len(gold.inputFiles()) < 100
