@@ -17,9 +17,9 @@ from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.types import StructField, StructType
 
 #: Texts are handled in runs of about so many bytes, whatever the size of a row.
-RUN_BYTES = 12_000_000
+RUN_BYTES = 4_000_000
 #: Distinct words are spelled out in blocks, which bounds the arrays of their characters.
-BLOCK_WORDS = 30_000
+BLOCK_WORDS = 8_000
 SPACE = 32
 
 
